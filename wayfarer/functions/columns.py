@@ -77,15 +77,32 @@ def strip_space(text: str | Column) -> Column:
     return F.regexp_replace(col(text), r"^\s+|\s+$", "")
 
 
+def decimal_value(trimmed: str | Column) -> Column:
+    """The double value of an already trimmed field written in decimal notation, else null."""
+    t = col(trimmed)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def finite(value: str | Column) -> Column:
+    """The value itself when it is a finite double, else null."""
+    v = col(value)
+    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+
+
 def finite_decimal(text: str | Column) -> Column:
-    """The double value of a trimmed decimal field, or null when it is not a finite decimal."""
-    t = strip_space(text)
-    num = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(num) & (F.abs(num) < F.lit(float("inf"))), num)
+    """The double value of a trimmed decimal field, or null when it is not a finite decimal.
+
+    For wide use, stage it: :func:`strip_space`, then :func:`decimal_value`, then
+    :func:`finite`, each in its own projection, so no step is evaluated twice.
+    """
+    return finite(decimal_value(strip_space(text)))
 
 
 def wall_clock(text: str | Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' read as a timestamp without zone; null if not a calendar time."""
+    """'yyyy-MM-dd HH:mm:ss' read as a timestamp without zone; null if not a calendar time.
+
+    The pattern fixes every field's position, so the parts are plain substrings.
+    """
     t = col(text)
-    part = [F.regexp_extract(t, TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    part = [F.substring(t, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(t.rlike(TIME_PATTERN), F.try_make_timestamp_ntz(*part))
