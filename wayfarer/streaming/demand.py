@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wayfarer.streaming import decode, store
 from wayfarer.streaming.enrichment import _start
 
-STATE_SCHEMA = ("timestamp timestamp_ntz, partition int, offset long, window_start timestamp_ntz, cid int")
+# Per key: the current version's (timestamp, partition, offset) and its hour and zone.
+# Times are kept as integer nanoseconds of the wall-clock value; a missing hour is null.
+STATE_SCHEMA = "ts long, partition int, offset long, window_ns long, cid int"
 CHANGE_SCHEMA = "window_start timestamp_ntz, cid int, change long"
 
+_NAT = np.datetime64("NaT", "ns").view("int64")
+
 
 def hour_of(ts: str = "dt"):
     """The hour a wall-clock time falls in, without any time-zone conversion."""
@@ -32,33 +37,40 @@ def hour_of(ts: str = "dt"):
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def _newest(pdf: pd.DataFrame) -> tuple:
-    row = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort").iloc[-1]
-    return (row["timestamp"], int(row["partition"]), int(row["offset"]), row["window_start"], int(row["cid"]))
+def _ns(series: pd.Series) -> np.ndarray:
+    return series.to_numpy(dtype="datetime64[ns]").view("int64")
 
 
 def version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Compare the key's newest version in this batch with its stored one; emit the count changes."""
     best = None
     for pdf in batches:
-        if len(pdf):
-            cand = _newest(pdf)
-            if best is None or cand[:3] > best[:3]:
-                best = cand
+        if not len(pdf):
+            continue
+        ts, part, off = _ns(pdf["timestamp"]), pdf["partition"].to_numpy(), pdf["offset"].to_numpy()
+        i = int(np.lexsort((off, part, ts))[-1]) if len(pdf) > 1 else 0
+        cand = (int(ts[i]), int(part[i]), int(off[i]), int(_ns(pdf["window_start"])[i]), int(pdf["cid"].iloc[i]))
+        if best is None or cand[:3] > best[:3]:
+            best = cand
     if best is None:
         return
     old = state.get if state.exists else None
-    if old is not None and (pd.Timestamp(old[0]), int(old[1]), int(old[2])) >= (pd.Timestamp(best[0]), best[1], best[2]):
+    if old is not None and (old[0], old[1], old[2]) >= best[:3]:
         return
-    rows = []
-    if old is not None and old[3] is not None and not pd.isna(old[3]):
-        rows.append((pd.Timestamp(old[3]), int(old[4]), -1))
-    if best[3] is not None and not pd.isna(best[3]):
-        rows.append((pd.Timestamp(best[3]), best[4], 1))
-    state.update((pd.Timestamp(best[0]).to_pydatetime(), best[1], best[2],
-                  None if pd.isna(best[3]) else pd.Timestamp(best[3]).to_pydatetime(), best[4]))
-    if rows:
-        yield pd.DataFrame(rows, columns=["window_start", "cid", "change"])
+    windows, cids, changes = [], [], []
+    if old is not None and old[3] is not None:
+        windows.append(old[3])
+        cids.append(old[4])
+        changes.append(-1)
+    window = None if best[3] == _NAT else best[3]
+    if window is not None:
+        windows.append(window)
+        cids.append(best[4])
+        changes.append(1)
+    state.update((best[0], best[1], best[2], window, best[4]))
+    if changes:
+        yield pd.DataFrame({"window_start": np.array(windows, dtype="int64").view("datetime64[ns]"),
+                            "cid": np.array(cids, dtype="int32"), "change": np.array(changes, dtype="int64")})
 
 
 def start_demand(spark: SparkSession, messages: DataFrame, centres: Sequence[tuple[int, float, float]],
