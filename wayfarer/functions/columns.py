@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Decimal notation accepted for a coordinate field: optional sign, digits with an
@@ -62,6 +62,50 @@ def nearest_centre(lat: str | Column, lon: str | Column,
     return F.when(la.isNotNull() & lo.isNotNull(), F.array_min(dist))
 
 
+# Up to this many centres, assignment is staged as plain projections (one distance column
+# per centre, then their least value and its first position), which whole-stage codegen
+# compiles. More centres use the array form above, whose size does not grow the
+# generated code.
+STAGED_CENTRES = 64
+
+
+def with_nearest(df: DataFrame, centres: Sequence[tuple[int, float, float]], lat: str = "lat",
+                 lon: str = "lon", names: tuple[str, str, str, str] = ("cid", "clat", "clon", "_d2")) -> DataFrame:
+    """Add the nearest centre's id, coordinates and squared distance (null without a position).
+
+    Ties go to the smaller ``cid``: centres are ordered by id and the first position
+    holding the least distance wins.
+    """
+    cid_name, clat_name, clon_name, d2_name = names
+    ordered = sorted(centres)
+    if not ordered:
+        return df.withColumns({cid_name: F.lit(None).cast("int"), clat_name: F.lit(None).cast("double"),
+                               clon_name: F.lit(None).cast("double"), d2_name: F.lit(None).cast("double")})
+    if len(ordered) > STAGED_CENTRES:
+        near = nearest_centre(lat, lon, ordered)
+        out = df.withColumn("_near", near)
+        return out.withColumns({cid_name: F.col("_near.cid"), clat_name: F.col("_near.clat"),
+                                clon_name: F.col("_near.clon"), d2_name: F.col("_near.d2")}).drop("_near")
+    la, lo = F.col(lat), F.col(lon)
+    dist = [f"_dist{i}" for i in range(len(ordered))]
+    staged = df.withColumns({
+        n: squared_distance(la, lo, F.lit(float(a)), F.lit(float(b))) for n, (_, a, b) in zip(dist, ordered)})
+    least = F.least(*[F.col(n) for n in dist]) if len(dist) > 1 else F.col(dist[0])
+    staged = staged.withColumn(d2_name, least)
+    staged = staged.withColumn("_pos", F.when(F.col(d2_name).isNotNull(), F.coalesce(*[
+        F.when(F.col(n) == F.col(d2_name), F.lit(i + 1)) for i, n in enumerate(dist)])))
+
+    def pick(values, kind):
+        # element_at on a literal array does not give null for a null position, so guard it
+        pos = F.col("_pos")
+        return F.when(pos.isNotNull(), F.element_at(F.array(*[F.lit(v).cast(kind) for v in values]), pos))
+    return staged.withColumns({
+        cid_name: pick([c for c, _, _ in ordered], "int"),
+        clat_name: pick([a for _, a, _ in ordered], "double"),
+        clon_name: pick([b for _, _, b in ordered], "double"),
+    }).drop(*dist, "_pos")
+
+
 def squared_distance(lat: str | Column, lon: str | Column,
                      clat: str | Column, clon: str | Column) -> Column:
     dlat, dlon = col(lat) - col(clat), col(lon) - col(clon)

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions.columns import nearest_centre, squared_distance
+from wayfarer.functions.columns import squared_distance, with_nearest
 from wayfarer.schemas import CENTRE_SCHEMA
 
 
@@ -50,13 +50,12 @@ def cluster_summary(points: DataFrame, centres: Sequence[tuple[int, float, float
     a zone holding a large share of the rows costs one record per task. Centres with no
     rows report 0. The centre table has one row per centre of a fitted model.
     """
-    near = nearest_centre("lat", "lon", centres)
-    assigned = (points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-                .select(near.alias("n")))
+    located = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon")
+    assigned = with_nearest(located, centres)
     aggs = [F.count("*").alias(size_name)]
     if with_sse:
-        aggs.append(F.sum("n.d2").alias("sse"))
-    per = assigned.groupBy(F.col("n.cid").alias("cid")).agg(*aggs)
+        aggs.append(F.sum("_d2").alias("sse"))
+    per = assigned.groupBy("cid").agg(*aggs)
     table = centres_frame(spark, centres)
     out = table.join(F.broadcast(per), "cid", "left")
     cols = ["cid", "clat", "clon", F.coalesce(size_name, F.lit(0)).cast("long").alias(size_name)]

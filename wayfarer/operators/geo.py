@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.columns import inside_box, nearest_centre
+from wayfarer.functions.columns import inside_box, with_nearest
 
 # Largest centre table that is inlined into the assignment expression. A k-means
 # model or a saved zone table is far below it; a larger table is refused rather than
@@ -34,15 +34,13 @@ def assign_nearest(points: DataFrame, centres: Sequence[tuple[int, float, float]
                    keep_centre: bool = True) -> DataFrame:
     """Rows with both coordinates, each with the nearest centre's ``cid`` (and ``clat, clon``).
 
-    The centres are a literal array inside the expression, so assignment is a
-    narrow, JVM-side projection with no join and no shuffle.
+    The centres are literals inside the expressions, so assignment is a narrow,
+    JVM-side projection with no join and no shuffle.
     """
-    near = nearest_centre("lat", "lon", centres)
-    out = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn("_near", near)
-    cols = [F.col("_near.cid").alias("cid")]
-    if keep_centre:
-        cols += [F.col("_near.clat").alias("clat"), F.col("_near.clon").alias("clon")]
-    return out.select(*[c for c in points.columns], *cols)
+    located = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    out = with_nearest(located, centres)
+    cols = ["cid", "clat", "clon"] if keep_centre else ["cid"]
+    return out.select(*points.columns, *cols)
 
 
 def zone_counts(assigned: DataFrame) -> DataFrame:
@@ -52,8 +50,8 @@ def zone_counts(assigned: DataFrame) -> DataFrame:
 
 def zoned_by_hour(pickups: DataFrame, centres: Sequence[tuple[int, float, float]]) -> DataFrame:
     """Per hour of ``dt`` over all rows (null hour included): how many rows have a zone."""
-    zone = nearest_centre("lat", "lon", centres)["cid"]
-    return (pickups.groupBy(F.hour("dt").alias("hr")).agg(F.count(zone).alias("ct"))
+    zoned = with_nearest(pickups.select("dt", "lat", "lon"), centres)
+    return (zoned.groupBy(F.hour("dt").alias("hr")).agg(F.count("cid").alias("ct"))
             .orderBy(F.col("hr").asc_nulls_first()))
 
 
