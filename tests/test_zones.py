@@ -116,3 +116,19 @@ def test_fire_jobs(spark, sf01):
     assert (probe["cid"], probe["clat"], probe["clon"]) == geo.nearest_to_point(centres, 42.3, -112.2)
     loaded = [tuple(r) for r in jobs.fire_model_save_load(spark, sf01).collect()]
     assert loaded == centres
+
+
+def test_fire_zone_holdout_spread(spark, sf01):
+    rows = jobs.fire_zone_holdout_spread(spark, sf01).collect()
+    split = {r["split"]: r["count"] for r in jobs.fire_train_test_split(spark, sf01).groupBy("split").count().collect()}
+    assert sum(r["detections"] for r in rows) == split["train"]
+    assert sum(r["holdout"] for r in rows) == split["test"]
+    assert all(r["holdout_sse"] >= 0 for r in rows)
+
+
+def test_pickup_zone_agreement(spark, sf01):
+    rows = jobs.pickup_zone_agreement(spark, sf01).collect()
+    n = jobs.read_pickups(spark, sf01).dropna(subset=["lat", "lon"]).count()
+    assert sum(r["zone_pickups"] for r in rows) == n
+    assert all(0 < r["share"] <= 1 and r["pickups"] <= r["zone_pickups"] for r in rows)
+    assert len({r["saved_cid"] for r in rows}) == len(rows)

@@ -181,3 +181,47 @@ def fire_clustering(spark: SparkSession, fires: DataFrame, out: str, key: str) -
     summary = km.cluster_summary(train, centres, spark, size_name="detections", with_sse=False)
     write_table(summary, f"{out}/zones")
     return spark.read.parquet(f"{out}/zones").orderBy("cid")
+
+
+# Model-quality reports ------------------------------------------------------------------
+
+def fire_zone_holdout_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fitted fire zone: training and held-out detections, and the held-out SSE.
+
+    The fire zones are fitted on 70% of the boxed detections; the other 30% shows
+    whether a zone's spread holds on detections it was not fitted to.
+    """
+    fires = read_fires(spark, folder)
+    centres = km.centres_of(fire_model(spark, fires, folder))
+    split = fire_split(fires)
+    train = km.cluster_summary(split.filter(F.col("split") == "train"), centres, spark,
+                               size_name="detections", with_sse=False)
+    test = km.cluster_summary(split.filter(F.col("split") == "test"), centres, spark, size_name="holdout")
+    return (train.join(test.select("cid", "holdout", F.col("sse").alias("holdout_sse")), "cid")
+            .select("cid", "clat", "clon", "detections", "holdout", "holdout_sse").orderBy("cid"))
+
+
+def pickup_zone_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per saved zone: the freshly fitted zone most of its pickups fall in, and that share.
+
+    A low share means the saved zone table no longer matches where pickups gather.
+    Both assignments are projections; the pair counts are one partial aggregation with
+    at most (saved zones x fitted zones) groups, ranked by a window over that small table.
+    """
+    from pyspark.sql import Window
+
+    from wayfarer.functions.columns import with_nearest
+
+    pickups = read_pickups(spark, folder)
+    fitted_centres = km.centres_of(pickup_model(spark, pickups, folder))
+    located = pickups.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon")
+    saved = with_nearest(located, _saved_zones(spark, folder), names=("saved_cid", "_a", "_b", "_c"))
+    both = with_nearest(saved, fitted_centres, names=("fitted_cid", "_d", "_e", "_f"))
+    pairs = both.groupBy("saved_cid", "fitted_cid").agg(F.count("*").alias("pickups"))
+    per_saved = Window.partitionBy("saved_cid")
+    ranked = pairs.withColumn("zone_pickups", F.sum("pickups").over(per_saved)).withColumn(
+        "rank", F.row_number().over(per_saved.orderBy(F.col("pickups").desc(), F.col("fitted_cid"))))
+    return (ranked.filter(F.col("rank") == 1)
+            .select("saved_cid", "fitted_cid", "zone_pickups", "pickups",
+                    (F.col("pickups") / F.col("zone_pickups")).alias("share"))
+            .orderBy("saved_cid"))
