@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import squared_distance, with_nearest
 from wayfarer.schemas import CENTRE_SCHEMA
+from wayfarer.session import made_here
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int, max_iter: int | None = None,
@@ -64,9 +65,16 @@ def cluster_summary(points: DataFrame, centres: Sequence[tuple[int, float, float
     return out.select(*cols).orderBy("cid")
 
 
-def save_model(model: KMeansModel, path: str) -> None:
-    """Save, replacing an earlier model at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model, path: str) -> None:
+    """Save an MLlib model at ``path``.
+
+    An earlier model there is replaced only inside a folder this process created;
+    elsewhere an existing path is an error rather than a deletion.
+    """
+    writer = model.write()
+    if made_here(path):
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str) -> KMeansModel:

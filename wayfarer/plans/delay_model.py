@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.columns import at_least
 from wayfarer.operators import classify, evaluation, features
 from wayfarer.operators import flights as flight_ops
+from wayfarer.operators.clustering import save_model
 from wayfarer.operators.sampling import uniform
 from wayfarer.plans.models import fitted
 from wayfarer.schemas import FLIGHT_SCHEMA
@@ -140,7 +141,7 @@ def score_with_saved_model(spark: SparkSession, model_path: str, flights: DataFr
 
 def score_flights_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_dir(spark, 'delay-model')}/model"
-    tuned_search(spark, folder).best_model.write().overwrite().save(path)
+    save_model(tuned_search(spark, folder).best_model, path)
     return score_with_saved_model(spark, path, read_flights(spark, folder))
 
 
@@ -170,7 +171,7 @@ def delay_model_training(spark: SparkSession, flights: DataFrame, out: str, key:
     best = search.best()
     write_table(spark.createDataFrame([best], classify.SEARCH_SCHEMA), f"{out}/best_params")
     write_table(classify.feature_importances(spark, search.best_model), f"{out}/feature_importances")
-    search.best_model.write().overwrite().save(f"{out}/model")
+    save_model(search.best_model, f"{out}/model")
     _, test = _train_test(flights)
     test = classify.score(search.best_model, test).select("label", "probability", "prediction")
     test = test.persist(StorageLevel.MEMORY_AND_DISK)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Folders this process created with run_dir; only below them may a write replace files.
+_MADE: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -31,4 +35,22 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below :func:`shared_dir` for one run of job ``name``."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """Whether ``path`` lies in a folder this process created, so replacing it deletes nothing else."""
+    path = path.rstrip("/")
+    return any(path == d or path.startswith(d + "/") for d in _MADE)
+
+
+def write_mode(path: str) -> str:
+    """``overwrite`` inside this process's own folders, otherwise refuse to replace existing data."""
+    return "overwrite" if made_here(path) else "errorifexists"
+
+
+def attempt_name() -> str:
+    """A fresh, time-ordered folder name for one write attempt."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer import schemas
+from wayfarer.session import write_mode
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,5 +43,9 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a Parquet table at ``path``, replacing what a rerun left there."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a Parquet table at ``path``.
+
+    An existing table is replaced only inside a folder this process created; anywhere
+    else the write refuses to delete data it did not make.
+    """
+    df.write.mode(write_mode(path)).parquet(path)

@@ -90,7 +90,7 @@ def start_demand(spark: SparkSession, messages: DataFrame, centres: Sequence[tup
 
 def demand(spark: SparkSession, out: str) -> DataFrame:
     """``window_start, cid, pickups``: the current count of each (hour, zone) with at least one."""
-    changes = spark.read.parquet(f"{out}/changes")
+    changes = store.batches(spark, out, "changes")
     return (changes.groupBy("window_start", "cid").agg(F.sum("change").alias("pickups"))
             .filter(F.col("pickups") > 0).select("window_start", "cid", F.col("pickups").cast("long")))
 
