@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from wayfarer.operators import flights as ops
 from wayfarer.plans import flights as jobs
+from wayfarer.sources.tables import read_flights
 from wayfarer.schemas import FLIGHT_SCHEMA
 
 CASES = [
@@ -69,3 +70,12 @@ def test_describe_small_counts(spark):
     assert got["dist"]["count"] == 1 and got["dist"]["stddev"] is None and got["dist"]["mean"] == 5.0
     assert got["depdelay"]["count"] == 0 and got["depdelay"]["mean"] is None
     assert got["depdelay"]["min"] is None
+
+
+def test_sql_over_view_matches_dataframe_form(spark, sf01):
+    from wayfarer.operators.common import sql_over_view
+    flights = read_flights(spark, sf01)
+    got = sql_over_view(flights, "flights_view", """
+        SELECT concat(origin, '_', dest) AS orig_dest, count(*) AS count FROM flights_view
+        WHERE depdelay > 40 GROUP BY 1 ORDER BY count DESC, orig_dest ASC NULLS FIRST LIMIT 5""")
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in ops.top_delayed_routes(flights).collect()]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import at_least, route_key
+from wayfarer.operators.common import top_k
 
 
 def with_route_key(flights: DataFrame, name: str = "orig_dest") -> DataFrame:
@@ -32,8 +33,8 @@ def top_delayed_routes(flights: DataFrame, over: float = 40.0, k: int = 5) -> Da
     share of the rows costs one small record per task; the top-k is planned as a
     ``TakeOrderedAndProject`` instead of a full sort.
     """
-    return (delayed_flights(flights, over).groupBy("orig_dest").agg(F.count("*").alias("count"))
-            .orderBy(F.col("count").desc(), F.col("orig_dest").asc_nulls_first()).limit(k))
+    counts = delayed_flights(flights, over).groupBy("orig_dest").agg(F.count("*").alias("count"))
+    return top_k(counts, [F.col("count").desc(), F.col("orig_dest").asc_nulls_first()], k)
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import inside_box, with_nearest
+from wayfarer.operators.common import sql_over_view, top_k
 
 # Largest centre table that is inlined into the assignment expression. A k-means
 # model or a saved zone table is far below it; a larger table is refused rather than
@@ -56,9 +57,14 @@ def zoned_by_hour(pickups: DataFrame, centres: Sequence[tuple[int, float, float]
 
 
 def top_hour_zones(assigned: DataFrame, k: int = 5) -> DataFrame:
-    return (assigned.groupBy(F.hour("dt").alias("hour"), "cid").agg(F.count("*").alias("count"))
-            .orderBy(F.col("count").desc(), F.col("hour").asc_nulls_first(), F.col("cid").asc())
-            .limit(k))
+    counts = assigned.groupBy(F.hour("dt").alias("hour"), "cid").agg(F.count("*").alias("count"))
+    return top_k(counts, [F.col("count").desc(), F.col("hour").asc_nulls_first(), F.col("cid").asc()], k)
+
+
+def zoned_by_hour_sql(zoned: DataFrame, view: str = "pickups_zoned") -> DataFrame:
+    """The hourly zoned count asked in SQL over a view of zoned pickups (``cid`` null without a zone)."""
+    return sql_over_view(zoned, view, f"""
+        SELECT hour(dt) AS hr, count(cid) AS ct FROM {view} GROUP BY hour(dt) ORDER BY hr NULLS FIRST""")
 
 
 def rush_zones(assigned: DataFrame, zones: Sequence[int], hours: Sequence[int]) -> DataFrame:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.operators.common import top_k
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -56,8 +58,7 @@ def graph_counts(graph: Graph) -> DataFrame:
 
 
 def _top(df: DataFrame, value: str, k: int | None) -> DataFrame:
-    ordered = df.orderBy(F.col(value).desc(), F.col("id").asc())
-    return ordered.limit(k) if k is not None else ordered
+    return top_k(df, [F.col(value).desc(), F.col("id").asc()], k)
 
 
 def in_degrees(edges: DataFrame, k: int | None = 3) -> DataFrame:
@@ -107,9 +108,8 @@ def triplets(graph: Graph, attr: str = "City") -> DataFrame:
 
 def longest_routes(edges: DataFrame, k: int | None = 4) -> DataFrame:
     routes = edges.groupBy("src", "dst").agg(F.max("dist").alias("max_dist"))
-    ordered = routes.orderBy(F.col("max_dist").desc_nulls_last(), F.col("src").asc_nulls_first(),
-                             F.col("dst").asc_nulls_first())
-    return ordered.limit(k) if k is not None else ordered
+    return top_k(routes, [F.col("max_dist").desc_nulls_last(), F.col("src").asc_nulls_first(),
+                          F.col("dst").asc_nulls_first()], k)
 
 
 def avg_delay_by_hour(edges: DataFrame) -> DataFrame:

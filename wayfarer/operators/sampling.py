@@ -23,10 +23,14 @@ def uniform(seed: int, key: Sequence[str] | None = None) -> Column:
     return (h.cast("double") + F.lit(_TWO_63)) / F.lit(2.0 * _TWO_63)
 
 
-def stratified_sample(df: DataFrame, col: str, fractions: Mapping[float, float], seed: int,
-                      key: Sequence[str] | None = None) -> DataFrame:
-    """Keep each row of class ``c`` with probability ``fractions[c]``; unlisted classes drop out."""
-    u = uniform(seed, key)
+def stratified_sample(df: DataFrame, col: str, fractions: Mapping[float, float], seed: int | None = None,
+                      key: Sequence[str] | None = None, draw: str | None = None) -> DataFrame:
+    """Keep each row of class ``c`` with probability ``fractions[c]``; unlisted classes drop out.
+
+    ``draw`` names a column already holding each row's uniform number (drawn at the
+    scan, say); otherwise one is drawn here from ``seed``.
+    """
+    u = F.col(draw) if draw else uniform(seed, key)
     keep = None
     for value, frac in fractions.items():
         cond = (F.col(col) == F.lit(value)) & (u < F.lit(float(frac)))
@@ -34,8 +38,8 @@ def stratified_sample(df: DataFrame, col: str, fractions: Mapping[float, float],
     return df.filter(keep if keep is not None else F.lit(False))
 
 
-def with_split(df: DataFrame, train: float, seed: int, name: str = "split",
-               key: Sequence[str] | None = None) -> DataFrame:
+def with_split(df: DataFrame, train: float, seed: int | None = None, name: str = "split",
+               key: Sequence[str] | None = None, draw: str | None = None) -> DataFrame:
     """Tag each row 'train' with probability ``train``, else 'test', independently."""
-    return df.withColumn(name, F.when(uniform(seed, key) < F.lit(float(train)), F.lit("train"))
-                         .otherwise(F.lit("test")))
+    u = F.col(draw) if draw else uniform(seed, key)
+    return df.withColumn(name, F.when(u < F.lit(float(train)), F.lit("train")).otherwise(F.lit("test")))

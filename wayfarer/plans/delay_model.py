@@ -16,7 +16,7 @@ from wayfarer.functions.columns import at_least
 from wayfarer.operators import classify, evaluation, features
 from wayfarer.operators import flights as flight_ops
 from wayfarer.operators.clustering import save_model
-from wayfarer.operators.sampling import uniform
+from wayfarer.operators.sampling import stratified_sample, uniform, with_split
 from wayfarer.plans.models import fitted
 from wayfarer.schemas import FLIGHT_SCHEMA
 from wayfarer.session import run_dir
@@ -38,16 +38,11 @@ def with_draws(flights: DataFrame) -> DataFrame:
 def rebalanced(flights: DataFrame) -> DataFrame:
     """Every delayed flight and a 13% share of the others; rows without a delay drop out."""
     tagged = with_draws(flights).withColumn("delayed", at_least("depdelay", DELAYED_AT))
-    keep = None
-    for cls, frac in FRACTIONS.items():
-        cond = (F.col("delayed") == F.lit(cls)) & (F.col("_u_sample") < F.lit(frac))
-        keep = cond if keep is None else keep | cond
-    return tagged.filter(keep)
+    return stratified_sample(tagged, "delayed", FRACTIONS, draw="_u_sample")
 
 
 def split_sample(flights: DataFrame) -> DataFrame:
-    return rebalanced(flights).withColumn(
-        "split", F.when(F.col("_u_split") < F.lit(TRAIN_SHARE), "train").otherwise("test"))
+    return with_split(rebalanced(flights), TRAIN_SHARE, draw="_u_split")
 
 
 def model_frame(flights: DataFrame) -> DataFrame:

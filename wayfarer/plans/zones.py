@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators import clustering as km
 from wayfarer.operators import geo
+from wayfarer.functions.columns import with_nearest
 from wayfarer.operators.sampling import with_split
 from wayfarer.plans.models import fitted
 from wayfarer.session import run_dir
@@ -103,7 +104,8 @@ def zone_clustering(spark: SparkSession, pickups: DataFrame, out: str, key: str)
     assigned = geo.assign_nearest(pickups, centres, keep_centre=False).persist()
     try:
         write_table(geo.zone_counts(assigned), f"{out}/pickups_by_zone")
-        write_table(geo.zoned_by_hour(pickups, centres), f"{out}/pickups_by_hour")
+        zoned = with_nearest(pickups.select("dt", "lat", "lon"), centres)
+        write_table(geo.zoned_by_hour_sql(zoned), f"{out}/pickups_by_hour")
         write_table(geo.top_hour_zones(assigned, k=5), f"{out}/top_hour_zones")
         write_table(geo.rush_zones(assigned, RUSH_ZONES, MORNING_HOURS), f"{out}/morning_rush")
         write_table(geo.rush_zones(assigned, RUSH_ZONES, EVENING_HOURS), f"{out}/evening_rush")
