@@ -42,3 +42,12 @@ def test_counts_are_partial_before_the_shuffle(spark, sf001):
 def test_small_vertex_side_is_broadcast(spark, sf001):
     plan = _plan(graph.route_triplets(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_zone_summary_assigns_each_row_once(spark, sf001):
+    from wayfarer.operators import clustering as km
+    pts = spark.createDataFrame([(45.0 + i / 100, -115.0 - i / 100) for i in range(50)], "lat double, lon double")
+    for k in (20, 100):
+        centres = [(i, 44.0 + i / 50, -116.0 + i / 70) for i in range(k)]
+        plan = _plan(km.cluster_summary(pts, centres, spark))
+        assert plan.count("least(") + plan.count("array_min(") == 1

@@ -56,7 +56,7 @@ def cluster_summary(points: DataFrame, centres: Sequence[tuple[int, float, float
     aggs = [F.count("*").alias(size_name)]
     if with_sse:
         aggs.append(F.sum("_d2").alias("sse"))
-    per = assigned.groupBy("cid").agg(*aggs)
+    per = non_null_key(assigned.groupBy("cid").agg(*aggs))
     table = centres_frame(spark, centres)
     out = table.join(F.broadcast(per), "cid", "left")
     cols = ["cid", "clat", "clon", F.coalesce(size_name, F.lit(0)).cast("long").alias(size_name)]
@@ -65,6 +65,16 @@ def cluster_summary(points: DataFrame, centres: Sequence[tuple[int, float, float
     return out.select(*cols).orderBy("cid")
 
 
+def non_null_key(per_centre: DataFrame) -> DataFrame:
+    """Mark a per-centre summary's ``cid`` as never null before it is joined.
+
+    Every summarised row has a centre. Without this, the join's inferred ``cid IS NOT
+    NULL`` is pushed below the aggregation and evaluates the assignment a second time
+    per row.
+    """
+    return per_centre.withColumn("cid", F.coalesce(F.col("cid"), F.lit(-1)))
+
+
 def save_model(model, path: str) -> None:
     """Save an MLlib model at ``path``.
 

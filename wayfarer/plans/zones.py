@@ -109,7 +109,7 @@ def zone_clustering(spark: SparkSession, pickups: DataFrame, out: str, key: str)
         write_table(geo.top_hour_zones(assigned, k=5), f"{out}/top_hour_zones")
         write_table(geo.rush_zones(assigned, RUSH_ZONES, MORNING_HOURS), f"{out}/morning_rush")
         write_table(geo.rush_zones(assigned, RUSH_ZONES, EVENING_HOURS), f"{out}/evening_rush")
-        per = assigned.groupBy("cid").agg(F.count("*").alias("n"))
+        per = km.non_null_key(assigned.groupBy("cid").agg(F.count("*").alias("n")))
         table = km.centres_frame(spark, centres).join(F.broadcast(per), "cid", "left")
         result = table.select("cid", "clat", "clon", F.coalesce("n", F.lit(0)).cast("long").alias("pickups"))
         write_table(result, f"{out}/zones")
