@@ -22,12 +22,12 @@ from wayfarer.llm.shingles import shingle_set
 from wayfarer.llm.tables import map_texts, one_text_each, staged
 
 # The first BANDS * BAND registers find candidates; all of them estimate the overlap.
-REGISTERS, BANDS, BAND = 256, 32, 4
+REGISTERS, BANDS, BAND = 512, 32, 4
 BASE, SCALE = 1.1, 20.0
 
 # Candidates whose estimate lies further below the threshold are not compared in full: with
-# 256 registers an estimate is off by about 0.025, so this is four times that.
-MARGIN = 0.1
+# 512 registers an estimate is off by about 0.018, so this is over three times that.
+MARGIN = 0.06
 
 # Members of a bucket compared with each other at once.
 SIDE = 256
