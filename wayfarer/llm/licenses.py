@@ -90,7 +90,7 @@ def _joined(values: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, list[str]] = NOTICES,
-                  least: float = 0.6, slack: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
+                  least: float = 0.5, slack: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row a document: ``key, n_words, n_base, first_word, last_word, base_labels, labels, score, spans``.
 
     ``n_base`` counts all places of phrases, ``first_word`` and ``last_word`` are the words

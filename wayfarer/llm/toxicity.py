@@ -37,8 +37,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
                  most_features: int = 2000) -> ToxicityModel:
     """Fit on about ``most_rows`` labelled rows of ``docs``, chosen by a hash of ``key``.
 
-    ``certainty`` is how many standard errors an n-gram's log-count ratio must lie from
-    zero to become a feature; the ``most_features`` surest are used. Rows with a null label are left out. Without labelled rows of
+    ``certainty`` is how many standard errors an n-gram's toxic share must lie above the
+    share of toxic texts to become a feature, by its likelihood ratio; the ``most_features`` surest are used. Rows with a null label are left out. Without labelled rows of
     both kinds the model gives every text the same score, the share of toxic labels.
     """
     chosen = bounded_sample(labels.filter(F.col(label).isNotNull()).select(key, label).dropDuplicates([key]),
@@ -59,8 +59,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
         held[int(y)] += seen
     share1, share0 = (held[1] + 0.5) / (n1 + 1), (held[0] + 0.5) / (n0 + 1)
     ratio = np.log(share1 / share0)
-    error = np.sqrt(1 / (held[1] + 0.5) + 1 / (held[0] + 0.5))
-    sure = ratio / error
+    sure = np.sign(ratio) * np.sqrt(2 * sum(
+        h * np.log(np.maximum(h, 1) / np.maximum((held[0] + held[1]) * share, 1e-9))
+        for h, share in ((held[1], n1 / len(rows)), (held[0], n0 / len(rows)))).clip(0))
     features = np.argsort(-sure, kind="stable")[:most_features]
     features = features[sure[features] > certainty]
     place = np.full(1 << BITS, -1)
