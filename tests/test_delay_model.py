@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same
 from wayfarer.operators import classify, features
 from wayfarer.plans import delay_model as jobs
 
@@ -47,11 +47,11 @@ def test_sample_and_split_bounds(spark, sf01):
     assert split.count() == s and abs(train - 0.7 * s) <= 4 * (0.21 * s) ** 0.5
 
 
-def test_sample_is_the_same_whatever_is_filtered_later(spark, sf01):
+def test_sample_does_not_depend_on_files_or_order(spark, sf01):
     flights = jobs.read_flights(spark, sf01)
-    late = jobs.model_frame(flights).select("_id", "split")
-    early = jobs.model_frame(flights).filter(F.col("dist").isNotNull()).select("_id", "split")
-    assert late.exceptAll(early).count() == 0 and early.exceptAll(late).count() == 0
+    one = jobs.split_sample(flights).select("_id", "depdelay", "split")
+    other = jobs.split_sample(flights.repartition(7).orderBy("dist")).select("_id", "depdelay", "split")
+    assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
 
 
 def test_raised_bins():
@@ -78,9 +78,10 @@ def test_tuned_forest_laws(spark, sf001):
 
 def test_saved_model_scores_future_flights(spark, sf001):
     model = jobs.tuned_search(spark, sf001).best_model
+    from wayfarer.operators.clustering import save_model
     from wayfarer.session import run_dir
     path = f"{run_dir(spark, 'test-delay-model')}/model"
-    model.write().overwrite().save(path)
+    save_model(model, path)
     future = jobs.read_flights(spark, sf001).drop("depdelay", "arrdelay")
     reloaded = jobs.score_with_saved_model(spark, path, future)
     before = classify.score(model, features.model_rows(jobs.flight_ops.with_route_key(
@@ -99,5 +100,14 @@ def test_saved_model_scores_future_flights(spark, sf001):
 def test_single_forest_auc(spark, sf01):
     r = jobs.fit_delay_forest(spark, sf01).first()
     assert (r["num_trees"], r["max_depth"]) == (20, 5) and r["test_auc"] >= 0.6
-    largest = duck(sf01, "SELECT count(DISTINCT origin || '_' || dest) n FROM flights")["n"][0]
-    assert r["max_bins"] >= min(largest, 1) + 1
+    rows = jobs.model_frame(jobs.read_flights(spark, sf01))
+    assert r["max_bins"] == features.largest_category_count(rows.filter("split = 'train'")) + 1
+
+
+def test_area_by_carrier(spark, sf01):
+    each = jobs.delay_forest_by_carrier(spark, sf01).collect()
+    scored = jobs.predict_flight_delays(spark, sf01)
+    assert sum(r["n_test"] for r in each) == scored.count()
+    pairs = [(r["n_late"] * (r["n_test"] - r["n_late"]), r["auc"]) for r in each if r["auc"] is not None]
+    assert sum(w * a for w, a in pairs) / sum(w for w, _ in pairs) >= 0.6
+    assert jobs.best_forest_params(spark, sf01).first()["avg_auc"] >= 0.62

@@ -16,6 +16,7 @@ CASES = [
     (jobs.delayed_flights, ops.DELAYED_FLIGHTS_SQL, False),
     (jobs.top_delayed_routes, ops.TOP_DELAYED_ROUTES_SQL, True),
     (jobs.describe_flight_columns, ops.DESCRIBE_FLIGHT_COLUMNS_SQL, False),
+    (jobs.current_flight_records, ops.CURRENT_FLIGHT_RECORDS_SQL, False),
     (jobs.delay_bucket, ops.DELAY_BUCKET_SQL, False),
     (jobs.delay_label, ops.DELAY_LABEL_SQL, False),
     (jobs.delay_class_balance, ops.DELAY_CLASS_BALANCE_SQL, False),

@@ -10,9 +10,7 @@ BATCH_JOBS = [
     flights.top_delayed_routes, flights.describe_flight_columns, flights.delay_class_balance,
     evaluation.prediction_ratios, evaluation.classification_metrics,
     graph.route_triplets, graph.airport_degrees, graph.avg_departure_delay_by_airport,
-    graph.route_graph_validation, zones.nearest_zone, zones.pickups_by_zone, zones.top_hour_zones,
-    zones.morning_rush_zones, zones.fires_in_box, stream.decode_pickup_messages,
-    stream.score_pickup_stream, stream.pickup_row_keys,
+    graph.route_graph_validation, zones.fires_in_box, stream.decode_pickup_messages,
 ]
 
 
@@ -49,5 +47,4 @@ def test_zone_summary_assigns_each_row_once(spark, sf001):
     pts = spark.createDataFrame([(45.0 + i / 100, -115.0 - i / 100) for i in range(50)], "lat double, lon double")
     for k in (20, 100):
         centres = [(i, 44.0 + i / 50, -116.0 + i / 70) for i in range(k)]
-        plan = _plan(km.cluster_summary(pts, centres, spark))
-        assert plan.count("least(") + plan.count("array_min(") == 1
+        assert _plan(km.cluster_summary(pts, centres, spark)).count("ArrowEvalPython") == 1

@@ -47,9 +47,9 @@ def test_box_filter_reaches_scan(spark, sf01):
     assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon), GreaterThan(lat,42.0)" in plan
 
 
-def test_assignment_has_no_python_or_join(spark, sf01):
+def test_assignment_has_one_evaluation_and_no_join(spark, sf01):
     plan = jobs.nearest_zone(spark, sf01)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Join" not in plan and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython [") <= 1 and "Join" not in plan and "Exchange" not in plan
 
 
 def _law_check(spark, points, summary, centres, k):
@@ -132,3 +132,37 @@ def test_pickup_zone_agreement(spark, sf01):
     assert sum(r["zone_pickups"] for r in rows) == n
     assert all(0 < r["share"] <= 1 and r["pickups"] <= r["zone_pickups"] for r in rows)
     assert len({r["saved_cid"] for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("k", [20, 65, 400])
+def test_nearest_centre_with_ties(spark, k):
+    from wayfarer.functions.columns import with_nearest
+    centres = [(i, float(i // 2), 1.0) for i in reversed(range(k))]  # every place twice
+    points = spark.createDataFrame([(0.4, 1.0), (1.5, 1.0), (float(k), 1.0), (None, 1.0)], "lat double, lon double")
+    got = {r["lat"]: (r["cid"], r["clat"]) for r in with_nearest(points, centres).collect()}
+    last = (k - 1) // 2
+    assert got == {0.4: (0, 0.0), 1.5: (2, 1.0), float(k): (2 * last, float(last)), None: (None, None)}
+
+
+def test_centres_do_not_depend_on_files_or_order(spark, sf001):
+    from wayfarer.operators import clustering as km
+    pickups = jobs.read_pickups(spark, sf001)
+    one, other = (km.centres_of(km.fit_kmeans(p, k=20, seed=1)) for p in (
+        pickups, pickups.repartition(5).orderBy("lon")))
+    assert one == other
+
+
+def test_a_save_takes_the_place_of_an_earlier_one(spark, sf001):
+    from wayfarer.operators import clustering as km
+    from wayfarer.session import run_dir
+    pickups, path = jobs.read_pickups(spark, sf001), f"{run_dir(spark, 'zones')}/model"
+    for k in (3, 5):
+        km.save_model(km.fit_kmeans(pickups, k=k, seed=1), path)
+        assert len(km.load_model(path).clusterCenters()) == k
+
+
+def test_impossible_clock_times_are_null(spark):
+    from wayfarer.functions.columns import wall_clock
+    times = ["2026-05-01 08:15:59", "2026-05-01 08:15:60", "2026-05-01 08:15:32\n", "2026-02-30 08:15:32"]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(wall_clock("t")).collect()
+    assert [r[0] is None for r in rows] == [False, True, True, True]

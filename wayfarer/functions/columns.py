@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # A pickup time written as 'yyyy-MM-dd HH:mm:ss'.
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def col(c: str | Column) -> Column:
@@ -38,72 +40,41 @@ def inside_box(lat: str | Column, lon: str | Column,
             & (lo > F.lit(float(lon_range[0]))) & (lo < F.lit(float(lon_range[1]))))
 
 
-def centre_array(centres: Sequence[tuple[int, float, float]]) -> Column:
-    """A literal array of ``struct(cid, clat, clon)`` built from a bounded list of centres."""
-    return F.array(*[
-        F.struct(F.lit(int(c)).cast("int").alias("cid"), F.lit(float(a)).alias("clat"),
-                 F.lit(float(b)).alias("clon"))
-        for c, a, b in centres
-    ]) if centres else F.array().cast("array<struct<cid:int,clat:double,clon:double>>")
-
-
-def nearest_centre(lat: str | Column, lon: str | Column,
-                   centres: Sequence[tuple[int, float, float]]) -> Column:
-    """``struct(d2, cid, clat, clon)`` of the centre nearest to (lat, lon).
-
-    Distance is Euclidean in degrees, compared squared; ``array_min`` orders the
-    structs by distance and then by ``cid``, so ties go to the smaller id. Null when a
-    coordinate is null or there are no centres.
-    """
-    la, lo = col(lat), col(lon)
-    dist = F.transform(centre_array(centres), lambda c: F.struct(
-        ((la - c["clat"]) * (la - c["clat"]) + (lo - c["clon"]) * (lo - c["clon"])).alias("d2"),
-        c["cid"].alias("cid"), c["clat"].alias("clat"), c["clon"].alias("clon")))
-    return F.when(la.isNotNull() & lo.isNotNull(), F.array_min(dist))
-
-
-# Up to this many centres, assignment is staged as plain projections (one distance column
-# per centre, then their least value and its first position), which whole-stage codegen
-# compiles. More centres use the array form above, whose size does not grow the
-# generated code.
-STAGED_CENTRES = 64
+# Distances computed at once, which bounds a task's memory for any number of centres.
+DISTANCES = 2_000_000
 
 
 def with_nearest(df: DataFrame, centres: Sequence[tuple[int, float, float]], lat: str = "lat",
                  lon: str = "lon", names: tuple[str, str, str, str] = ("cid", "clat", "clon", "_d2")) -> DataFrame:
     """Add the nearest centre's id, coordinates and squared distance (null without a position).
 
-    Ties go to the smaller ``cid``: centres are ordered by id and the first position
-    holding the least distance wins.
+    Distances are Euclidean in degrees, computed in Arrow blocks of rows by all centres. Ties
+    go to the smaller ``cid``: centres are ordered by id and the first least distance wins.
     """
-    cid_name, clat_name, clon_name, d2_name = names
     ordered = sorted(centres)
+    kinds = ("int", "double", "double", "double")
     if not ordered:
-        return df.withColumns({cid_name: F.lit(None).cast("int"), clat_name: F.lit(None).cast("double"),
-                               clon_name: F.lit(None).cast("double"), d2_name: F.lit(None).cast("double")})
-    if len(ordered) > STAGED_CENTRES:
-        near = nearest_centre(lat, lon, ordered)
-        out = df.withColumn("_near", near)
-        return out.withColumns({cid_name: F.col("_near.cid"), clat_name: F.col("_near.clat"),
-                                clon_name: F.col("_near.clon"), d2_name: F.col("_near.d2")}).drop("_near")
-    la, lo = F.col(lat), F.col(lon)
-    dist = [f"_dist{i}" for i in range(len(ordered))]
-    staged = df.withColumns({
-        n: squared_distance(la, lo, F.lit(float(a)), F.lit(float(b))) for n, (_, a, b) in zip(dist, ordered)})
-    least = F.least(*[F.col(n) for n in dist]) if len(dist) > 1 else F.col(dist[0])
-    staged = staged.withColumn(d2_name, least)
-    staged = staged.withColumn("_pos", F.when(F.col(d2_name).isNotNull(), F.coalesce(*[
-        F.when(F.col(n) == F.col(d2_name), F.lit(i + 1)) for i, n in enumerate(dist)])))
-
-    def pick(values, kind):
-        # element_at on a literal array does not give null for a null position, so guard it
-        pos = F.col("_pos")
-        return F.when(pos.isNotNull(), F.element_at(F.array(*[F.lit(v).cast(kind) for v in values]), pos))
-    return staged.withColumns({
-        cid_name: pick([c for c, _, _ in ordered], "int"),
-        clat_name: pick([a for _, a, _ in ordered], "double"),
-        clon_name: pick([b for _, _, b in ordered], "double"),
-    }).drop(*dist, "_pos")
+        return df.withColumns({n: F.lit(None).cast(k) for n, k in zip(names, kinds)})
+    ids = np.array([c for c, _, _ in ordered], np.int32)
+    clat, clon = (np.array([c[i] for c in ordered], np.float64) for i in (1, 2))
+    step = max(1, DISTANCES // len(ids))
+
+    @F.arrow_udf("cid int, clat double, clon double, d2 double")
+    def nearest(la: pa.Array, lo: pa.Array) -> pa.Array:
+        x, y = (c.to_numpy(zero_copy_only=False).astype(np.float64) for c in (la, lo))
+        best, least = np.zeros(len(x), np.int64), np.zeros(len(x))
+        for at in range(0, len(x), step):
+            dx, dy = x[at:at + step, None] - clat, y[at:at + step, None] - clon
+            d2 = dx * dx + dy * dy
+            best[at:at + step] = d2.argmin(axis=1)
+            least[at:at + step] = d2[np.arange(len(d2)), best[at:at + step]]
+        nowhere = np.isnan(x) | np.isnan(y)
+        return pa.StructArray.from_arrays(
+            [pa.array(v, mask=nowhere) for v in (ids[best], clat[best], clon[best], least)],
+            names=["cid", "clat", "clon", "d2"])
+
+    out = df.withColumn("_near", nearest(F.col(lat).cast("double"), F.col(lon).cast("double")))
+    return out.withColumns({n: F.col(f"_near.{f}") for n, f in zip(names, ("cid", "clat", "clon", "d2"))}).drop("_near")
 
 
 def squared_distance(lat: str | Column, lon: str | Column,
@@ -133,15 +104,6 @@ def finite(value: str | Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
-def finite_decimal(text: str | Column) -> Column:
-    """The double value of a trimmed decimal field, or null when it is not a finite decimal.
-
-    For wide use, stage it: :func:`strip_space`, then :func:`decimal_value`, then
-    :func:`finite`, each in its own projection, so no step is evaluated twice.
-    """
-    return finite(decimal_value(strip_space(text)))
-
-
 def wall_clock(text: str | Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' read as a timestamp without zone; null if not a calendar time.
 

@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import squared_distance, with_nearest
 from wayfarer.schemas import CENTRE_SCHEMA
-from wayfarer.session import made_here
+from wayfarer.session import attempt_name
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int, max_iter: int | None = None,
                cols: Sequence[str] = ("lat", "lon")) -> KMeansModel:
     """Fit k-means on ``cols`` of the rows where all are non-null.
 
-    Only the feature vector is kept in memory (and on disk beyond it) while MLlib
-    iterates, and it is released once the model is fitted.
+    Rows are dealt by position into as many partitions as a shuffle has and sorted there, so
+    the same rows and seed give the same centres however their files are laid out. Only
+    the feature vector is kept in memory (and on disk beyond it) while MLlib iterates, and
+    it is released once the model is fitted.
     """
-    clean = points.select(*cols).dropna()
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clean = points.select(*cols).dropna().repartition(parts, *cols).sortWithinPartitions(*cols)
     vectors = VectorAssembler(inputCols=list(cols), outputCol="features").transform(clean).select("features")
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -76,19 +79,22 @@ def non_null_key(per_centre: DataFrame) -> DataFrame:
 
 
 def save_model(model, path: str) -> None:
-    """Save an MLlib model at ``path``.
+    """Save an MLlib model at ``path`` in place of any earlier one.
 
-    An earlier model there is replaced only inside a folder this process created;
-    elsewhere an existing path is an error rather than a deletion.
+    Each save is a version of its own below ``path``, marked once it is complete, and
+    :func:`load_model` reads the newest. Nothing is deleted, so a reader of the version
+    before is not disturbed and a failed save changes nothing.
     """
-    writer = model.write()
-    if made_here(path):
-        writer = writer.overwrite()
-    writer.save(path)
+    version = f"{path}/version={attempt_name()}"
+    model.write().save(f"{version}/model")
+    SparkSession.active().range(1).write.parquet(f"{version}/complete")
 
 
-def load_model(path: str) -> KMeansModel:
-    return KMeansModel.load(path)
+def load_model(path: str, kind=KMeansModel):
+    """The newest complete model saved at ``path``."""
+    saved = SparkSession.active().read.parquet(f"{path}/version=*/complete").select("_metadata.file_path")
+    newest = saved.agg(F.max(F.regexp_extract("file_path", "/version=([^/]+)/complete/", 1))).first()[0]
+    return kind.load(f"{path}/version={newest}/model")
 
 
 def distance_to(lat: str, lon: str, clat: str, clon: str):

@@ -26,6 +26,27 @@ def delayed_flights(flights: DataFrame, over: float = 40.0) -> DataFrame:
             .filter(F.col("depdelay") > F.lit(float(over))))
 
 
+def current_records(flights: DataFrame) -> DataFrame:
+    """One row for each ``_id``: the version with the greatest departure, then arrival delay, nulls lowest.
+
+    Exact repeats and late corrections of a flight share its ``_id``. The greatest struct is a
+    partial aggregate, so a record repeated very often costs one row per task.
+    """
+    rest = [c for c in flights.columns if c not in ("_id", "depdelay", "arrdelay")]
+    newest = flights.groupBy("_id").agg(F.max(F.struct("depdelay", "arrdelay", *rest)).alias("v"))
+    return newest.select(*["_id" if c == "_id" else F.col(f"v.{c}").alias(c) for c in flights.columns])
+
+
+CURRENT_FLIGHT_RECORDS_SQL = """
+SELECT _id, dofW, carrier, origin, dest, crsdephour, crsdeptime, depdelay, crsarrtime, arrdelay, crselapsedtime, dist
+FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY depdelay DESC NULLS LAST, arrdelay DESC NULLS LAST,
+      dofW DESC NULLS LAST, carrier DESC NULLS LAST, origin DESC NULLS LAST, dest DESC NULLS LAST,
+      crsdephour DESC NULLS LAST, crsdeptime DESC NULLS LAST, crsarrtime DESC NULLS LAST,
+      crselapsedtime DESC NULLS LAST, dist DESC NULLS LAST) AS version FROM flights)
+WHERE version = 1
+"""
+
+
 def top_delayed_routes(flights: DataFrame, over: float = 40.0, k: int = 5) -> DataFrame:
     """The ``k`` routes with the most departures over ``over`` minutes late.
 

@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 from wayfarer.functions.columns import inside_box, with_nearest
 from wayfarer.operators.common import sql_over_view, top_k
 
-# Largest centre table that is inlined into the assignment expression. A k-means
-# model or a saved zone table is far below it; a larger table is refused rather than
-# shipped to every task.
-MAX_INLINE_CENTRES = 10_000
-
 NORTH_WEST_BOX = ((42.0, 50.0), (-124.0, -110.0))
 
 
-def centres_list(centres: DataFrame, limit: int = MAX_INLINE_CENTRES) -> list[tuple[int, float, float]]:
-    """The ``(cid, clat, clon)`` rows of a centre table, checked to hold at most ``limit`` rows."""
-    rows = centres.select("cid", "clat", "clon").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"centre table has more than {limit} rows; assign with a fitted model instead")
+def centres_list(centres: DataFrame) -> list[tuple[int, float, float]]:
+    """The ``(cid, clat, clon)`` rows of a centre table, which has one row for each zone of a model."""
+    rows = centres.select("cid", "clat", "clon").collect()
     return sorted((int(r[0]), float(r[1]), float(r[2])) for r in rows)
 
 
@@ -35,8 +28,7 @@ def assign_nearest(points: DataFrame, centres: Sequence[tuple[int, float, float]
                    keep_centre: bool = True) -> DataFrame:
     """Rows with both coordinates, each with the nearest centre's ``cid`` (and ``clat, clon``).
 
-    The centres are literals inside the expressions, so assignment is a narrow,
-    JVM-side projection with no join and no shuffle.
+    The centres go with the expression, so assignment is narrow: no join and no shuffle.
     """
     located = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     out = with_nearest(located, centres)

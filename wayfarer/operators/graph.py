@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.common import top_k
+from wayfarer.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -139,6 +140,7 @@ def pagerank(graph: Graph, reset: float = 0.15, max_iter: int = 1,
     iterations, and the final ranks are checkpointed before they are scaled.
     """
     ids = graph.vertex_ids()
+    shared_dir(ids.sparkSession)  # where the ranks are checkpointed
     routes = valid_edges(graph).groupBy("src", "dst").agg(F.count("*").alias("n"))
     out = routes.groupBy("src").agg(F.sum("n").alias("out"))
     weights = routes.join(out, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("w"))

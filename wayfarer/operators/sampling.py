@@ -1,45 +1,48 @@
-"""Seeded per-row sampling and splitting.
+"""Seeded per-row sampling and splitting that depends on the rows alone.
 
-Each row draws its own uniform number in [0, 1): ``rand(seed)`` by default, which is
-reproducible for the same input files and settings; or, with ``key``, a hash of the
-seed and key columns, which is the same under any partitioning (rows with equal keys
-then share a draw).
+Each row draws its own uniform number in [0, 1): a hash of the seed, the row's values and,
+among identical rows, its number. The same rows therefore give the same sample whatever
+the files, their format, their order or the partitions, and repeated rows still draw
+separately.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _TWO_63 = float(2 ** 63)
 
 
-def uniform(seed: int, key: Sequence[str] | None = None) -> Column:
-    if not key:
-        return F.rand(seed)
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in key])
-    return (h.cast("double") + F.lit(_TWO_63)) / F.lit(2.0 * _TWO_63)
+def with_draws(df: DataFrame, **seeds: int) -> DataFrame:
+    """Add a uniform number for each ``name=seed``; numbering identical rows costs one shuffle."""
+    same = Window.partitionBy(*df.columns).orderBy(F.lit(0))
+    numbered = df.withColumn("_copy", F.row_number().over(same))
+    return numbered.withColumns({
+        name: (F.xxhash64(F.lit(int(seed)), "_copy", *df.columns).cast("double") + F.lit(_TWO_63))
+        / F.lit(2.0 * _TWO_63) for name, seed in seeds.items()}).drop("_copy")
 
 
 def stratified_sample(df: DataFrame, col: str, fractions: Mapping[float, float], seed: int | None = None,
-                      key: Sequence[str] | None = None, draw: str | None = None) -> DataFrame:
+                      draw: str | None = None) -> DataFrame:
     """Keep each row of class ``c`` with probability ``fractions[c]``; unlisted classes drop out.
 
-    ``draw`` names a column already holding each row's uniform number (drawn at the
-    scan, say); otherwise one is drawn here from ``seed``.
+    ``draw`` names a column that already holds each row's uniform number; otherwise one is
+    drawn here from ``seed``.
     """
-    u = F.col(draw) if draw else uniform(seed, key)
-    keep = None
+    drawn = df if draw else with_draws(df, _draw=seed)
+    u = F.col(draw or "_draw")
+    keep = F.lit(False)
     for value, frac in fractions.items():
-        cond = (F.col(col) == F.lit(value)) & (u < F.lit(float(frac)))
-        keep = cond if keep is None else keep | cond
-    return df.filter(keep if keep is not None else F.lit(False))
+        keep = keep | ((F.col(col) == F.lit(value)) & (u < F.lit(float(frac))))
+    return drawn.filter(keep).drop("_draw")
 
 
 def with_split(df: DataFrame, train: float, seed: int | None = None, name: str = "split",
-               key: Sequence[str] | None = None, draw: str | None = None) -> DataFrame:
+               draw: str | None = None) -> DataFrame:
     """Tag each row 'train' with probability ``train``, else 'test', independently."""
-    u = F.col(draw) if draw else uniform(seed, key)
-    return df.withColumn(name, F.when(u < F.lit(float(train)), F.lit("train")).otherwise(F.lit("test")))
+    drawn = df if draw else with_draws(df, _draw=seed)
+    u = F.col(draw or "_draw")
+    return drawn.withColumn(name, F.when(u < F.lit(float(train)), F.lit("train")).otherwise(F.lit("test"))).drop("_draw")

@@ -1,9 +1,9 @@
 """Delay-model jobs: rebalancing, splitting, indexing, fitting, tuning and scoring.
 
-All jobs draw their random numbers right at the flights scan (seed 36 for the
+All jobs draw their random numbers from the scanned flight records (seed 36 for the
 rebalancing sample, 5043 for the split), before any filter, so every job sees the
 same sample and split whichever rows it drops later, and the tuned model is fitted
-once per session and folder.
+once per session and set of flights.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from wayfarer.functions.columns import at_least
 from wayfarer.operators import classify, evaluation, features
 from wayfarer.operators import flights as flight_ops
-from wayfarer.operators.clustering import save_model
-from wayfarer.operators.sampling import stratified_sample, uniform, with_split
+from wayfarer.operators.clustering import load_model, save_model
+from wayfarer.operators.sampling import stratified_sample, with_draws, with_split
 from wayfarer.plans.models import fitted
 from wayfarer.schemas import FLIGHT_SCHEMA
 from wayfarer.session import run_dir
@@ -30,14 +30,10 @@ DELAYED_AT = 15.0
 COLUMNS = [f.name for f in FLIGHT_SCHEMA.fields]
 
 
-def with_draws(flights: DataFrame) -> DataFrame:
-    """Attach the sample and split draws to every scanned row."""
-    return flights.select("*", uniform(SAMPLE_SEED).alias("_u_sample"), uniform(SPLIT_SEED).alias("_u_split"))
-
-
 def rebalanced(flights: DataFrame) -> DataFrame:
     """Every delayed flight and a 13% share of the others; rows without a delay drop out."""
-    tagged = with_draws(flights).withColumn("delayed", at_least("depdelay", DELAYED_AT))
+    drawn = with_draws(flights, _u_sample=SAMPLE_SEED, _u_split=SPLIT_SEED)
+    tagged = drawn.withColumn("delayed", at_least("depdelay", DELAYED_AT))
     return stratified_sample(tagged, "delayed", FRACTIONS, draw="_u_sample")
 
 
@@ -91,8 +87,8 @@ def fit_delay_forest(spark: SparkSession, folder: str) -> DataFrame:
                                  "n_train long, num_trees int, max_depth int, max_bins int, test_auc double")
 
 
-def tuned_search_on(spark: SparkSession, flights: DataFrame, key: str) -> classify.Search:
-    """The cross-validated search on the training split of ``flights``, fitted once per ``key``."""
+def tuned_search_on(spark: SparkSession, flights: DataFrame) -> classify.Search:
+    """The cross-validated search on the training split of ``flights``, fitted once for the same rows."""
     def fit():
         train, _ = _train_test(flights)
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -100,11 +96,11 @@ def tuned_search_on(spark: SparkSession, flights: DataFrame, key: str) -> classi
             return classify.cross_validate(train, features.largest_category_count(train))
         finally:
             train.unpersist()
-    return fitted(spark, ("delay-search", key), fit)
+    return fitted(flights, ("delay-search",), fit)
 
 
 def tuned_search(spark: SparkSession, folder: str) -> classify.Search:
-    return tuned_search_on(spark, read_flights(spark, folder), folder)
+    return tuned_search_on(spark, read_flights(spark, folder))
 
 
 def cross_validate_delay_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +125,7 @@ def score_with_saved_model(spark: SparkSession, model_path: str, flights: DataFr
     """Reload a saved delay model and score every flight a vector can be built for."""
     from pyspark.ml import PipelineModel
 
-    model = PipelineModel.load(model_path)
+    model = load_model(model_path, PipelineModel)
     rows = features.model_rows(flight_ops.with_route_key(flights))
     return classify.score(model, rows).select("_id", "probability", "prediction")
 
@@ -145,7 +141,7 @@ TRAINING_SCHEMA = ("n_test long, max_bins int, max_depth int, num_trees int, imp
                    "f_measure double, accuracy double")
 
 
-def delay_model_training(spark: SparkSession, flights: DataFrame, out: str, key: str) -> DataFrame:
+def delay_model_training(spark: SparkSession, flights: DataFrame, out: str) -> DataFrame:
     """Profile, rebalance, split, tune, evaluate and save the delay model.
 
     ``flights`` is the table as scanned; rows without a delay, distance or elapsed
@@ -161,7 +157,7 @@ def delay_model_training(spark: SparkSession, flights: DataFrame, out: str, key:
     write_table(flight_ops.class_balance(flight_ops.delay_bucket(usable), "delayed"), f"{out}/classes_before")
     write_table(flight_ops.class_balance(features.model_rows(rebalanced(flights)), "delayed"),
                 f"{out}/classes_after")
-    search = tuned_search_on(spark, flights, key)
+    search = tuned_search_on(spark, flights)
     write_table(spark.createDataFrame(search.rows(), classify.SEARCH_SCHEMA), f"{out}/search")
     best = search.best()
     write_table(spark.createDataFrame([best], classify.SEARCH_SCHEMA), f"{out}/best_params")
@@ -185,5 +181,16 @@ def delay_model_training(spark: SparkSession, flights: DataFrame, out: str, key:
 
 
 def flight_delay_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    return delay_model_training(spark, read_flights(spark, folder), run_dir(spark, "delay-model-training"),
-                                folder)
+    return delay_model_training(spark, read_flights(spark, folder), run_dir(spark, "delay-model-training"))
+
+
+def delay_forest_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out rows, late ones and area under ROC of the tuned forest for each carrier as written.
+
+    Shows which carriers the model serves badly. A null carrier is a group of its own.
+    """
+    _, test = _train_test(read_flights(spark, folder))
+    scored = classify.score(tuned_search(spark, folder).best_model, test)
+    each = evaluation.area_under_roc(scored, score="probability", by=("carrier",))
+    return each.select("carrier", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), F.col("n_pos").alias("n_late"),
+                       "auc")

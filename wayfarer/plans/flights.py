@@ -37,3 +37,8 @@ def delay_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return ops.class_balance(ops.delay_bucket(read_flights(spark, folder), at=15.0), "delayed")
+
+
+def current_flight_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated and late-corrected flight records folded into one current row per flight."""
+    return ops.current_records(read_flights(spark, folder))

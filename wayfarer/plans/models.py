@@ -1,8 +1,8 @@
-"""Models fitted once per session and input folder, shared by the jobs that read them.
+"""Models fitted once per session for the same rows, shared by the jobs that read them.
 
-Several reports read the same fitted model (the pickup zones, the fire zones, the
-tuned delay forest). Fitting is the expensive step, so a fitted model is kept for the
-life of the Spark application, keyed by the input folder and the fit's settings.
+Several reports read the same fitted model (the pickup zones, the fire zones, the tuned
+delay forest), and fitting is the expensive step. A model is looked up by the content of
+the rows it was fitted to, so changed tables get a new one wherever they lie.
 """
 
 from __future__ import annotations
@@ -10,13 +10,24 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# Models kept at a time; the oldest goes first.
+KEPT = 8
 _FITTED: dict[tuple, Any] = {}
 
 
-def fitted(spark: SparkSession, key: tuple, fit: Callable[[], Any]) -> Any:
-    full = (spark.sparkContext.applicationId, *key)
+def content(rows: DataFrame) -> tuple:
+    """A number of rows and two checksums that do not depend on their order."""
+    each = F.xxhash64(*rows.columns)
+    return tuple(rows.agg(F.count("*"), F.bit_xor(each), F.sum(F.shiftright(each, 24))).first())
+
+
+def fitted(rows: DataFrame, key: tuple, fit: Callable[[], Any]) -> Any:
+    full = (rows.sparkSession.sparkContext.applicationId, *key, content(rows))
     if full not in _FITTED:
+        while len(_FITTED) >= KEPT:
+            _FITTED.pop(next(iter(_FITTED)))
         _FITTED[full] = fit()
     return _FITTED[full]

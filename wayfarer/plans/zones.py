@@ -63,14 +63,14 @@ def evening_rush_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 # Fitted pickup zones -------------------------------------------------------------------
 
-def pickup_model(spark: SparkSession, pickups: DataFrame, key: str):
-    return fitted(spark, ("pickup-zones", key, PICKUP_ZONES, PICKUP_SEED),
+def pickup_model(spark: SparkSession, pickups: DataFrame):
+    return fitted(pickups.select("lat", "lon"), ("pickup-zones", PICKUP_ZONES, PICKUP_SEED),
                   lambda: km.fit_kmeans(pickups, k=PICKUP_ZONES, seed=PICKUP_SEED))
 
 
 def cluster_pickups(spark: SparkSession, folder: str) -> DataFrame:
     pickups = read_pickups(spark, folder)
-    model = pickup_model(spark, pickups, folder)
+    model = pickup_model(spark, pickups)
     return km.cluster_summary(pickups, km.centres_of(model), spark)
 
 
@@ -81,24 +81,24 @@ def save_and_reload(spark: SparkSession, model, name: str):
 
 
 def pickup_cluster_centres(spark: SparkSession, folder: str) -> DataFrame:
-    model = pickup_model(spark, read_pickups(spark, folder), folder)
+    model = pickup_model(spark, read_pickups(spark, folder))
     loaded = save_and_reload(spark, model, "pickup-zones")
     return km.centres_frame(spark, km.centres_of(loaded))
 
 
 def pickup_cluster_assignments(spark: SparkSession, folder: str) -> DataFrame:
     pickups = read_pickups(spark, folder)
-    model = pickup_model(spark, pickups, folder)
+    model = pickup_model(spark, pickups)
     return geo.assign_nearest(pickups, km.centres_of(model), keep_centre=False)
 
 
-def zone_clustering(spark: SparkSession, pickups: DataFrame, out: str, key: str) -> DataFrame:
+def zone_clustering(spark: SparkSession, pickups: DataFrame, out: str) -> DataFrame:
     """Fit the pickup zones, save the model, and write demand reports below ``out``.
 
     The clustered rows are assigned once and kept for the run; the per-zone,
     per-hour, top hour-zone and rush reports all aggregate that one assignment.
     """
-    model = pickup_model(spark, pickups, key)
+    model = pickup_model(spark, pickups)
     km.save_model(model, f"{out}/model")
     centres = km.centres_of(model)
     assigned = geo.assign_nearest(pickups, centres, keep_centre=False).persist()
@@ -128,9 +128,9 @@ def fire_split(fires: DataFrame) -> DataFrame:
     return with_split(boxed_fires(fires), FIRE_TRAIN_SHARE, FIRE_SPLIT_SEED)
 
 
-def fire_model(spark: SparkSession, fires: DataFrame, key: str):
+def fire_model(spark: SparkSession, fires: DataFrame):
     train = fire_split(fires).filter(F.col("split") == "train")
-    return fitted(spark, ("fire-zones", key, FIRE_ZONES, FIRE_ITERATIONS, FIRE_SEED),
+    return fitted(fires, ("fire-zones", FIRE_ZONES, FIRE_ITERATIONS, FIRE_SEED),
                   lambda: km.fit_kmeans(train, k=FIRE_ZONES, seed=FIRE_SEED, max_iter=FIRE_ITERATIONS))
 
 
@@ -144,20 +144,20 @@ def fire_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_fires(spark: SparkSession, folder: str) -> DataFrame:
     fires = read_fires(spark, folder)
-    model = fire_model(spark, fires, folder)
+    model = fire_model(spark, fires)
     train = fire_split(fires).filter(F.col("split") == "train")
     return km.cluster_summary(train, km.centres_of(model), spark)
 
 
 def fire_detection_zones(spark: SparkSession, folder: str) -> DataFrame:
     fires = read_fires(spark, folder)
-    model = fire_model(spark, fires, folder)
+    model = fire_model(spark, fires)
     test = fire_split(fires).filter(F.col("split") == "test").select("fire_id", "lat", "lon")
     return geo.assign_nearest(test, km.centres_of(model))
 
 
 def fire_model_save_load(spark: SparkSession, folder: str) -> DataFrame:
-    model = fire_model(spark, read_fires(spark, folder), folder)
+    model = fire_model(spark, read_fires(spark, folder))
     loaded = save_and_reload(spark, model, "fire-zones")
     return km.centres_frame(spark, km.centres_of(loaded))
 
@@ -169,13 +169,13 @@ def probe_lookup(spark: SparkSession, centres, lat: float, lon: float) -> DataFr
 
 
 def fire_probe_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    model = fire_model(spark, read_fires(spark, folder), folder)
+    model = fire_model(spark, read_fires(spark, folder))
     return probe_lookup(spark, km.centres_of(model), *PROBE)
 
 
-def fire_clustering(spark: SparkSession, fires: DataFrame, out: str, key: str) -> DataFrame:
+def fire_clustering(spark: SparkSession, fires: DataFrame, out: str) -> DataFrame:
     """Box, split and fit the fire zones; save the model and the probe lookup below ``out``."""
-    model = fire_model(spark, fires, key)
+    model = fire_model(spark, fires)
     km.save_model(model, f"{out}/model")
     centres = km.centres_of(model)
     write_table(probe_lookup(spark, centres, *PROBE), f"{out}/probe")
@@ -194,7 +194,7 @@ def fire_zone_holdout_spread(spark: SparkSession, folder: str) -> DataFrame:
     whether a zone's spread holds on detections it was not fitted to.
     """
     fires = read_fires(spark, folder)
-    centres = km.centres_of(fire_model(spark, fires, folder))
+    centres = km.centres_of(fire_model(spark, fires))
     split = fire_split(fires)
     train = km.cluster_summary(split.filter(F.col("split") == "train"), centres, spark,
                                size_name="detections", with_sse=False)
@@ -215,7 +215,7 @@ def pickup_zone_agreement(spark: SparkSession, folder: str) -> DataFrame:
     from wayfarer.functions.columns import with_nearest
 
     pickups = read_pickups(spark, folder)
-    fitted_centres = km.centres_of(pickup_model(spark, pickups, folder))
+    fitted_centres = km.centres_of(pickup_model(spark, pickups))
     located = pickups.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon")
     saved = with_nearest(located, _saved_zones(spark, folder), names=("saved_cid", "_a", "_b", "_c"))
     both = with_nearest(saved, fitted_centres, names=("fitted_cid", "_d", "_e", "_f"))
