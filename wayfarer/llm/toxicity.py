@@ -34,7 +34,7 @@ class ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
                  key: str = "doc_id", most_rows: int = 8000, certainty: float = 5.0,
-                 most_features: int = 2000) -> ToxicityModel:
+                 most_features: int = 600) -> ToxicityModel:
     """Fit on about ``most_rows`` labelled rows of ``docs``, chosen by a hash of ``key``.
 
     ``certainty`` is how many standard errors an n-gram's toxic share must lie above the
@@ -78,7 +78,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
     return ToxicityModel(weights, offset)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 200, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """Logistic regression by gradient descent with momentum and an L2 penalty."""
     slope, offset = np.zeros(x.shape[1], np.float32), float(np.log(y.mean() / (1 - y.mean())))
     speed, drift = np.zeros_like(slope), 0.0
