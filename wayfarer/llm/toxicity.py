@@ -34,7 +34,7 @@ class ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
                  key: str = "doc_id", most_rows: int = 8000, certainty: float = 5.0,
-                 most_features: int = 600) -> ToxicityModel:
+                 most_features: int = 3000) -> ToxicityModel:
     """Fit on about ``most_rows`` labelled rows of ``docs``, chosen by a hash of ``key``.
 
     ``certainty`` is how many standard errors an n-gram's toxic share must lie above the
@@ -72,9 +72,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
         for found in buckets(letters(t), SIZES, BITS):
             at = place[found]
             x[i, at[at >= 0]] = 1
-    x *= ratio[features]
-    slope, offset = _logistic(x, toxic)
-    weights[features] = slope * ratio[features]
+    # N-grams of one word occur in the same texts; they are learned as one and share its weight.
+    marks = np.random.default_rng(1).normal(size=len(rows)) @ x
+    _, first, group, alike = np.unique(marks.round(6), return_index=True, return_inverse=True, return_counts=True)
+    scale = ratio[features[first]]
+    slope, offset = _logistic(x[:, first] * scale, toxic)
+    weights[features] = (slope * scale / alike)[group]
     return ToxicityModel(weights, offset)
 
 
