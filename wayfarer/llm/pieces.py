@@ -7,8 +7,9 @@ piece for each position: the one that the merge rules themselves would give.
 
 No piece is longer than the vocabulary's longest, so only that many positions can still
 begin a piece. As soon as the paths leading back from all of them meet in one boundary,
-the ids before it are final and leave the window. Words meet at every space; whole
-words are therefore encoded once and remembered.
+the ids before it are final and leave the window. Paths meet at every space, and wherever
+two characters stand together that no piece holds side by side; what lies between is
+therefore encoded once and remembered.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ class PieceCodec:
     bytes instead of being taken for a space, so every text decodes to itself.
     """
 
-    def __init__(self, model: bytes, most_words: int = 400_000):
+    def __init__(self, model: bytes, most_words: int = 400_000, most_parts: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor
 
         reader = SentencePieceProcessor(model_proto=model)
@@ -41,7 +42,14 @@ class PieceCodec:
         self.ids = {reader.id_to_piece(i).replace(SPACE, " "): i for i in plain}
         self.ranks = {p: reader.get_score(i) for p, i in self.ids.items()}
         self.bytes = {int(reader.id_to_piece(i)[3:5], 16): i for i in range(count) if reader.is_byte(i)}
+        self.codes = {p: np.array([i], "<i4").tobytes() for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        # The longest piece by its last three characters, and all pairs of neighbours within pieces.
+        self.reach = {}
+        for p in self.ids:
+            if len(p) > 2:
+                self.reach[p[-3:]] = max(self.reach.get(p[-3:], 0), len(p))
+        self.joined = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.texts = [b""] * count
         for p, i in self.ids.items():
             self.texts[i] = p.encode()
@@ -49,7 +57,7 @@ class PieceCodec:
             self.texts[i] = bytes([value])
         # The longest run of spaces that the rules merge into one piece.
         self.run = max(n for n in range(1, self.longest + 1) if len(self.merged(" " * n)) == 1)
-        self.words, self.most_words = {}, most_words
+        self.words, self.parts, self.most_words, self.most_parts = {}, {}, most_words, most_parts
         self.whole = {p for p in self.ids if self.merged(p) == [p]}
         self.pairs = {}
 
@@ -77,10 +85,10 @@ class PieceCodec:
 
     def viterbi(self, text: str):
         """Yield the pieces of a text in order, each as soon as no later character can change it."""
-        whole, pairs, longest, size = self.whole, self.pairs, self.longest, len(text)
+        whole, pairs, reach, longest, size = self.whole, self.pairs, self.reach, self.longest, len(text)
         last, back, done = {0: ""}, {}, 0  # by position: the piece that ends there, and where it starts
         for end in range(1, size + 1):
-            for start in range(max(done, end - longest), end):
+            for start in range(max(done, end - reach.get(text[max(end - 3, 0):end], 2)), end):
                 piece = text[start:end]
                 if piece in whole:
                     before = last[start]
@@ -109,13 +117,20 @@ class PieceCodec:
 
     def _word(self, word: str) -> bytes:
         """Ids of a space and the word after it."""
-        found = []
-        for piece in self.viterbi(" " + word):
-            if piece in self.ids:
-                found.append(self.ids[piece])
-            else:
-                found += [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
-        return np.array(found, "<i4").tobytes()
+        text, joined, parts = " " + word, self.joined, self.parts
+        cuts = [i for i in range(1, len(text)) if text[i - 1:i + 1] not in joined]
+        out = []
+        for part in [text[i:j] for i, j in zip([0, *cuts], [*cuts, len(text)])]:
+            ids = parts.get(part)
+            if ids is None:
+                ids = b"".join([self.codes.get(p) or self._as_bytes(p) for p in self.viterbi(part)])
+                if len(parts) < self.most_parts:
+                    parts[part] = ids
+            out.append(ids)
+        return b"".join(out)
+
+    def _as_bytes(self, character: str) -> bytes:
+        return np.array([self.bytes[b] for b in character.encode("utf-8", "surrogatepass")], "<i4").tobytes()
 
     def _spaces(self, count: int) -> bytes:
         full, rest = divmod(count, self.run)
