@@ -148,10 +148,11 @@ class TextEncoder:
     a text is cut there and the ids of the first ``most`` words met are kept.
     """
 
+    # A space that does not stand alone between two other characters.
+    _UNEVEN = re.compile(r" (?:\s|\Z|(?<=\s ))|\A ")
     _BREAK = re.compile(r"(?<=\S) (?=\S)")
-    _PLAIN = re.compile(r" \S+")
 
-    def __init__(self, definition: str, most: int = 500_000):
+    def __init__(self, definition: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -160,31 +161,19 @@ class TextEncoder:
         self.most, self.known = most, {}
 
     def encode(self, text: str) -> np.ndarray:
-        first, *others = self._BREAK.split(text)
-        words = [first, *[" " + w for w in others]]
-        known = self.known
-        if new := {w for w in words if w not in known}:
-            made = self._encode_words(new)
+        first, *words = self._BREAK.split(text) if self._UNEVEN.search(text) else text.split(" ")
+        known = self.known  # ids of a space and the word after it
+        if new := list({w for w in words if w not in known}):
+            made = dict(zip(new, self._ids([" " + w for w in new])))
             if len(known) < self.most:
                 known.update(made)
             else:
                 known = {w: made[w] if w in made else known[w] for w in set(words)}
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
-
-    def _encode_words(self, new: set[str]) -> dict[str, bytes]:
-        """Encode words that begin with their only space in one go, and any others one by one."""
-        plain = [w for w in new if self._PLAIN.fullmatch(w)]
-        found = {w: np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-                 for w in new.difference(plain)}
-        if plain:
-            made = self.tokenizer.encode("".join(plain), add_special_tokens=False)
-            ids = np.array(made.ids, "<u4").tobytes()
-            ends = np.cumsum(np.fromiter(map(len, plain), np.int64, len(plain)))
-            last = np.fromiter((end for _, end in made.offsets), np.int64, len(made.ids))
-            cuts = (4 * np.searchsorted(last, ends, side="right")).tolist()
-            for w, i, j in zip(plain, [0, *cuts], cuts):
-                found[w] = ids[i:j]
-        return found
+        return np.frombuffer(b"".join([*self._ids([first]), *[known[w] for w in words]]), "<u4")
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
