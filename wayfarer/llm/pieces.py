@@ -33,7 +33,7 @@ class PieceCodec:
     bytes instead of being taken for a space, so every text decodes to itself.
     """
 
-    def __init__(self, model: bytes, most_words: int = 400_000, most_parts: int = 1_000_000):
+    def __init__(self, model: bytes, most_words: int = 400_000, most_parts: int = 600_000):
         from sentencepiece import SentencePieceProcessor
 
         reader = SentencePieceProcessor(model_proto=model)
