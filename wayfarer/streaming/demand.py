@@ -1,34 +1,26 @@
 """A running count of distinct keyed pickups per hour and zone.
 
-A key's version can change when a later message reuses its record number, moving
-the pickup to another hour. Each key's current version is kept in Spark's state store
-(``applyInPandasWithState``, keyed by ``_id``, so the work spreads over keys). When a
-batch brings a newer version, the job emits a -1 for the old (hour, zone) and a +1 for
-the new one. The signed changes are written per micro-batch, idempotently, and the
-count of an (hour, zone) is the sum of its changes. No watermark drops late messages:
-a message is counted however late it arrives.
+A key's version can change when a later message reuses its record number, moving the
+pickup to another hour. Spark's state store (RocksDB, so that state may outgrow memory)
+holds each key's newest version, a running maximum. Every micro-batch writes the versions of the
+keys it touched, idempotently, and the count of an (hour, zone) is taken from the newest
+version of each key. No watermark drops late messages: a message is counted however late it
+arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wayfarer.streaming import decode, store
 from wayfarer.streaming.enrichment import _start
 
-# Per key: the current version's (timestamp, partition, offset) and its hour and zone.
-# Times are kept as integer nanoseconds of the wall-clock value; a missing hour is null.
-STATE_SCHEMA = "ts long, partition int, offset long, window_ns long, cid int"
-CHANGE_SCHEMA = "window_start timestamp_ntz, cid int, change long"
-
-_NAT = np.datetime64("NaT", "ns").view("int64")
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def hour_of(ts: str = "dt"):
@@ -37,62 +29,34 @@ def hour_of(ts: str = "dt"):
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def _ns(series: pd.Series) -> np.ndarray:
-    return series.to_numpy(dtype="datetime64[ns]").view("int64")
-
-
-def version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare the key's newest version in this batch with its stored one; emit the count changes."""
-    best = None
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        ts, part, off = _ns(pdf["timestamp"]), pdf["partition"].to_numpy(), pdf["offset"].to_numpy()
-        i = int(np.lexsort((off, part, ts))[-1]) if len(pdf) > 1 else 0
-        cand = (int(ts[i]), int(part[i]), int(off[i]), int(_ns(pdf["window_start"])[i]), int(pdf["cid"].iloc[i]))
-        if best is None or cand[:3] > best[:3]:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1], old[2]) >= best[:3]:
-        return
-    windows, cids, changes = [], [], []
-    if old is not None and old[3] is not None:
-        windows.append(old[3])
-        cids.append(old[4])
-        changes.append(-1)
-    window = None if best[3] == _NAT else best[3]
-    if window is not None:
-        windows.append(window)
-        cids.append(best[4])
-        changes.append(1)
-    state.update((best[0], best[1], best[2], window, best[4]))
-    if changes:
-        yield pd.DataFrame({"window_start": np.array(windows, dtype="int64").view("datetime64[ns]"),
-                            "cid": np.array(cids, dtype="int32"), "change": np.array(changes, dtype="int64")})
+def newest(versions: DataFrame) -> DataFrame:
+    """Each ``_id`` with the hour and zone of its version of greatest ``(timestamp, partition, offset)``."""
+    version = F.struct(*store.VERSION, "window_start", "cid")
+    return versions.groupBy("_id").agg(F.max(version).alias("v")).select("_id", "v.*")
 
 
 def start_demand(spark: SparkSession, messages: DataFrame, centres: Sequence[tuple[int, float, float]],
                  out: str, available_now: bool = False) -> StreamingQuery:
-    """Maintain the per-(hour, zone) changes of the keyed pickup stream below ``out``."""
+    """Maintain each key's newest hour and zone in the keyed pickup stream below ``out``."""
     parsed = decode.parse(messages)
     scored = decode.row_keys(decode.score(decode.accepted(parsed), centres))
-    versions = scored.select("_id", "timestamp", "partition", "offset",
-                             hour_of("dt").alias("window_start"), "cid")
-    changes = versions.groupBy("_id").applyInPandasWithState(
-        version_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    versions = scored.select("_id", *store.VERSION, hour_of("dt").alias("window_start"), "cid")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, out, batch_id, "changes")
-    return _start(changes, each_batch, store.checkpoint_of(out), available_now)
+        store.write_batch(batch, out, batch_id, "versions")
+
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)  # a query keeps the settings it starts with
+    try:
+        return _start(newest(versions), each_batch, store.checkpoint_of(out), available_now, "update")
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def demand(spark: SparkSession, out: str) -> DataFrame:
     """``window_start, cid, pickups``: the current count of each (hour, zone) with at least one."""
-    changes = store.batches(spark, out, "changes")
-    return (changes.groupBy("window_start", "cid").agg(F.sum("change").alias("pickups"))
-            .filter(F.col("pickups") > 0).select("window_start", "cid", F.col("pickups").cast("long")))
+    current = newest(store.batches(spark, out, "versions")).filter(F.col("window_start").isNotNull())
+    return current.groupBy("window_start", "cid").agg(F.count("*").alias("pickups"))
 
 
 def demand_of_table(latest: DataFrame) -> DataFrame:
