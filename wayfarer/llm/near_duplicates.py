@@ -140,18 +140,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, text:
 def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     """Likely pairs of documents that share a bucket but no component yet.
 
-    Buckets within one component are done. The members of any other are dealt into squares
-    of at most ``SIDE`` by ``SIDE``, each compared at once by one task, and only likely pairs
-    of different components leave it.
+    Buckets within one component are done. Those of any other have a largest component, whose
+    members are not compared among themselves; they and the rest are dealt into squares of at
+    most ``SIDE`` by ``SIDE``, each compared at once by one task, and only likely pairs of
+    different components leave it.
     """
     placed = buckets.join(labels, F.col("rep") == F.col("node"), "left").select(
         "bucket", "rep", F.coalesce("component", "rep").alias("component"))
-    open_ = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("lo"),
-                                         F.max("component").alias("hi")).filter("size > 2 and lo != hi")
-    sides = F.ceil(F.col("size") / SIDE).cast("int")
-    own = F.pmod(F.hash("rep"), sides)
-    dealt = placed.join(open_.select("bucket", "size"), "bucket").select(
-        "bucket", "rep", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), sides - 1)).alias("other"))
+    open_ = placed.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket").agg(
+        F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main")).filter(
+        "size > 2 and size > main.size").select(
+        "bucket", F.col("main.component").alias("main"),
+        F.ceil((F.col("size") - F.col("main.size")) / SIDE).cast("int").alias("rest_sides"),
+        F.ceil(F.col("main.size") / SIDE).cast("int").alias("main_sides"))
+    in_main, rest, every = F.col("component") == F.col("main"), F.col("rest_sides"), F.expr("rest_sides + main_sides")
+    own = F.when(in_main, rest + F.pmod(F.hash("rep"), F.col("main_sides"))).otherwise(F.pmod(F.hash("rep"), rest))
+    dealt = placed.join(open_, "bucket").select(
+        "bucket", "rep", "component", own.alias("own"),
+        F.explode(F.sequence(F.lit(0), F.when(in_main, rest).otherwise(every) - 1)).alias("other"))
     squares = dealt.select("bucket", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"),
                            "own", "rep", "component").join(sketches.select("rep", "n", "registers"), "rep")
     order = ["bucket", "row", "column"]
