@@ -4,11 +4,12 @@ A text is the average of its character n-grams' embeddings; a linear layer turns
 average into one score per language. Embeddings and layer are trained together by
 stochastic gradient descent on random stretches of labelled texts, so that short texts
 are learned too. A temperature fitted on texts kept out of the training makes the
-winning probability a confidence, and the confidence of those texts sets the level
-below which a prediction is rejected.
+winning probability a confidence. Confidence only compares the known languages, so a
+text in none of them can win one with certainty. Whether a text is rejected is therefore
+decided by how rare its n-grams are in all known languages, against the kept-out texts.
 
 Because averaging and the layer are both linear, prediction needs only each n-gram's
-product with the layer: a small table that every task reads.
+product with the layer and its rarity: a small table that every task reads.
 """
 
 from __future__ import annotations
@@ -24,23 +25,34 @@ from wayfarer.llm.tables import bounded_sample, map_texts
 
 UNKNOWN = "und"
 SIZES, BITS, WIDTH = (2, 3, 4), 16, 16
+# N-grams from which on the mean rarity of a text varies little with its length.
+STEADY = 1000
+# How far the mean negative log frequency may exceed the usual one: n-grams over three times as rare.
+STRANGE = 1.2
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    table: np.ndarray  # language scores of each n-gram bucket
+    table: np.ndarray  # of each n-gram bucket: its score in each language, then its rarity
     offset: np.ndarray
     temperature: float
-    least: float  # predictions of a lower confidence are rejected
+    usual: float  # mean rarity of a text in a known language
+    most: float  # texts that are stranger are rejected
 
-    def scores(self, points: np.ndarray) -> np.ndarray:
-        """Confidence in each language, over the whole text."""
-        total, count = np.zeros(len(self.languages)), 0
+    def scores(self, points: np.ndarray) -> tuple[np.ndarray, float]:
+        """Confidence in each language, and strangeness to all of them, over the whole text.
+
+        Strangeness is how far the mean rarity of the n-grams exceeds the usual one. It counts
+        for less in short texts, whose mean varies more.
+        """
+        total, count = np.zeros(len(self.languages) + 1), 0
         for found in buckets(points, SIZES, BITS):
             total += np.take(self.table, found, axis=0).sum(axis=0, dtype=np.float64)
             count += len(found)
-        return _softmax((total / max(count, 1) + self.offset) / self.temperature)
+        mean = total / max(count, 1)
+        return (_softmax((mean[:-1] + self.offset) / self.temperature),
+                float(mean[-1] - self.usual) * (count / (count + STEADY)) ** 0.5)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -83,7 +95,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
             layer -= rate * np.outer(mean, wrong)
             offset -= 0.1 * rate * wrong
             embedding[found] -= np.float32(rate) * back
-    model = LanguageModel(languages, embedding @ layer, offset, 1.0, 0.0)
+    rarity = _rarity([rows[i] for i in (taught if len(taught) else order)], at)
+    model = LanguageModel(languages, np.column_stack([embedding @ layer, rarity]), offset, 1.0, 0.0, np.inf)
     return _calibrated(model, [rows[i] for i in (kept_out if len(kept_out) else order)], at, rng)
 
 
@@ -94,20 +107,38 @@ def _stretch(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return points[start:start + n]
 
 
+def _rarity(rows: list, at: dict[str, int]) -> np.ndarray:
+    """How rare each n-gram bucket is in the language where it is least so.
+
+    That is its negative log frequency, less the mean over the language's own n-grams. A text in
+    several known languages is therefore no stranger than one in a single language.
+    """
+    seen = np.zeros((len(at), 1 << BITS))
+    for points, language in rows:
+        for found in buckets(points, SIZES, BITS):
+            seen[at[language]] += np.bincount(found, minlength=1 << BITS)
+    least = np.full(1 << BITS, np.inf)
+    for share in (seen + 0.1) / (seen + 0.1).sum(axis=1, keepdims=True):
+        rare = -np.log(share)
+        least = np.minimum(least, rare - share @ rare)
+    return least.astype(np.float32)
+
+
 def _calibrated(model: LanguageModel, rows: list, at: dict[str, int], rng: np.random.Generator) -> LanguageModel:
-    """Set the temperature of least loss on stretches, and the rejection level from them.
+    """Set the temperature of least loss on stretches; set the usual rarity and the rejection level on whole texts.
 
-    The level is the least confidence in the right language among the kept-out texts,
-    and never above chance plus a tenth: only texts unlike all of them fall below it.
+    The level is :data:`STRANGE`, or higher if more than a few of these texts are stranger.
     """
-    raw = np.array([np.log(model.scores(_stretch(p, rng)) + 1e-30) for p, _ in rows])
+    parts = [_stretch(p, rng) for p, _ in rows]
+    raw = np.array([np.log(model.scores(p)[0] + 1e-30) for p in parts])
     true = np.array([at[g] for _, g in rows])
     each = np.arange(len(rows))
     grid = np.geomspace(0.05, 5, 40)
     loss = [-np.log(_softmax(raw / t)[each, true] + 1e-12).mean() for t in grid]
     model.temperature = float(grid[int(np.argmin(loss))])
-    right = _softmax(raw / model.temperature)[each, true]
-    model.least = float(min(right.min(), 1 / len(at) + 0.1)) if len(at) > 1 else 0.0
+    whole = [p for p, _ in rows]
+    model.usual = float(np.median([model.table[np.concatenate(list(buckets(p, SIZES, BITS))), -1].mean() for p in whole]))
+    model.most = max(STRANGE, float(np.quantile([model.scores(p)[1] for p in whole], 0.995)))
     return model
 
 
@@ -115,8 +146,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
                        key: str = "doc_id") -> DataFrame:
     """``key, lang_pred, score, rejected`` of every row, predicted from its whole text.
 
-    A null text, or one without a letter, is ``und`` with score 0 and rejected; so is every
-    text when there is no model. Repeated rows are predicted like any other.
+    A text unlike all known languages is rejected. A null text, or one without a letter, is
+    ``und`` with score 0 and rejected; so is every text when there is no model. Repeated rows
+    are predicted like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -129,11 +161,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
                 if known is None or not has_letter(points):
                     names.append(UNKNOWN), scores.append(0.0), rejected.append(True)
                     continue
-                each = known.scores(points)
+                each, strange = known.scores(points)
                 best = int(each.argmax())
                 names.append(known.languages[best])
                 scores.append(float(each[best]))
-                rejected.append(bool(each[best] < known.least))
+                rejected.append(strange > known.most)
             return {"lang_pred": names, "score": scores, "rejected": rejected}
         return predict
 
