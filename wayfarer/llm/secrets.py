@@ -34,11 +34,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}", least=16),
     Rule("hex", r"[0-9a-f]{32,}", least=32),
 )
+# From the BEGIN line to the matching END line, or over the header and base64 lines that follow
+# where it is missing. Line breaks may be written as \n, as in JSON.
+_BREAK = r"(?:\s|\\[rn])"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BREAK}++[A-Z][A-Za-z-]*+:\x20[^\n\\]*+)*+(?:{_BREAK}++[A-Za-z0-9+/=]{{40,}}+)*+"
+    rf"(?:{_BREAK}++(?:[A-Za-z0-9+/]{{4}})*+(?:[A-Za-z0-9+/]{{2}}==|[A-Za-z0-9+/]{{3}}=))?+)")
 MORE_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("google", r"AIza[0-9A-Za-z_-]{35}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("private-key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private-key", PRIVATE_KEY),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"[rs]k_live_[0-9A-Za-z]{24,}"),
 )
