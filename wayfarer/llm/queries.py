@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm import (
-    decontaminate, fingerprints, language, licenses, near_duplicates, pages, pieces, secrets, token_files, toxicity)
+    alignment, byte_pairs, decontaminate, fingerprints, language, licenses, near_duplicates, pages, pieces,
+    secrets, token_files, toxicity)
 from wayfarer.llm.tables import held_out
 from wayfarer.sources.tables import read_table
 
@@ -98,3 +99,28 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without menus, adverts, comments and the like."""
     return pages.extract_pages(read_table(spark, folder, "pages"), keep=("url",))
+
+
+def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text they decode to.
+
+    ``TOKENIZER_DIR`` names the folder of tokenizer definitions.
+    """
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    coded = byte_pairs.decode_texts(byte_pairs.encode_texts(read_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-pair and SentencePiece ids of every document line up.
+
+    Shows which documents two models read alike, and how usual their pairs of ids are in the
+    corpus. ``TOKENIZER_DIR`` names the folder of tokenizer definitions.
+    """
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_texts(read_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json",
+                                    f"{tokenizers}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
