@@ -112,3 +112,9 @@ def wall_clock(text: str | Column) -> Column:
     t = col(text)
     part = [F.substring(t, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(t.rlike(TIME_PATTERN), F.try_make_timestamp_ntz(*part))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The hour a wall-clock time falls in, without any time-zone conversion."""
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions.columns import squared_distance, with_nearest
+from wayfarer.functions.columns import DISTANCES, squared_distance, with_nearest
 from wayfarer.schemas import CENTRE_SCHEMA
 from wayfarer.session import attempt_name
 
@@ -68,6 +70,45 @@ def cluster_summary(points: DataFrame, centres: Sequence[tuple[int, float, float
     return out.select(*cols).orderBy("cid")
 
 
+def separation(points: DataFrame, centres: Sequence[tuple[int, float, float]]) -> tuple[float, float | None]:
+    """``(sse, silhouette)`` of the zones that rows fall in, exact and without comparing rows in pairs.
+
+    The mean squared distance from a row to those of a zone is its squared distance to their
+    mean plus their variance, so a count, a mean and a variance of each zone are all that the
+    rows are compared with. A row alone in its zone counts 0. The silhouette is None if fewer
+    than two zones have rows. Rows without a position are left out.
+    """
+    located = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon")
+    assigned = with_nearest(located, centres)
+    # Sums of differences from the centre, which lose no digits to the size of the coordinates.
+    zones = sorted(tuple(r) for r in assigned.groupBy("cid", "clat", "clon").agg(
+        F.count("*"), F.sum(F.col("lat") - F.col("clat")), F.sum(F.col("lon") - F.col("clon")), F.sum("_d2")).collect())
+    sse = float(sum(z[6] for z in zones))
+    if len(zones) < 2:
+        return sse, None
+    cid, clat, clon, size, dlat, dlon, squares = (np.array(c, np.float64) for c in zip(*zones))
+    mean_lat, mean_lon = clat + dlat / size, clon + dlon / size
+    variance = squares / size - (dlat / size) ** 2 - (dlon / size) ** 2
+
+    @F.arrow_udf("double")
+    def silhouette(lat: pa.Array, lon: pa.Array, zone: pa.Array) -> pa.Array:
+        x, y = lat.to_numpy(zero_copy_only=False), lon.to_numpy(zero_copy_only=False)
+        out, own_zone = np.zeros(len(x)), np.searchsorted(cid, zone.to_numpy(zero_copy_only=False))
+        step = max(1, DISTANCES // len(cid))
+        for at in range(0, len(x), step):
+            part, own = slice(at, at + step), own_zone[at:at + step]
+            far = (x[part, None] - mean_lat) ** 2 + (y[part, None] - mean_lon) ** 2 + variance
+            rows = np.arange(len(own))
+            inner = far[rows, own] * size[own] / np.maximum(size[own] - 1, 1)
+            far[rows, own] = np.inf
+            outer = far.min(axis=1)
+            most = np.maximum(inner, outer)
+            out[part] = np.where((size[own] > 1) & (most > 0), (outer - inner) / np.where(most > 0, most, 1), 0)
+        return pa.array(out)
+
+    return sse, assigned.agg(F.avg(silhouette("lat", "lon", "cid"))).first()[0]
+
+
 def non_null_key(per_centre: DataFrame) -> DataFrame:
     """Mark a per-centre summary's ``cid`` as never null before it is joined.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.columns import inside_box, with_nearest
+from wayfarer.functions.columns import hour_start, inside_box, with_nearest
 from wayfarer.operators.common import sql_over_view, top_k
 
 NORTH_WEST_BOX = ((42.0, 50.0), (-124.0, -110.0))
@@ -67,6 +69,39 @@ def rush_zones(assigned: DataFrame, zones: Sequence[int], hours: Sequence[int])
             .orderBy("hr", "cid"))
 
 
+def hourly_demand(assigned: DataFrame) -> DataFrame:
+    """``window_start, cid, pickups`` of every hour and zone with pickups."""
+    return (assigned.filter(F.col("dt").isNotNull()).groupBy(hour_start("dt").alias("window_start"), "cid")
+            .agg(F.count("*").alias("pickups")))
+
+
+def demand_forecast(demand: DataFrame, zones: DataFrame, start: datetime, days: int = 7) -> DataFrame:
+    """``window_start, cid, pickups, forecast`` of every zone and hour of the ``days`` from ``start`` on.
+
+    The forecast is the zone's mean at that hour of the day times how busy that day of the week is in all
+    zones, both from the days before ``start``. Days without pickups count as empty ones. All
+    tables here have a row for each zone and hour at most.
+    """
+    first = F.lit(start).cast("timestamp_ntz")
+    day = F.to_date("window_start")
+    past = demand.filter(F.col("window_start") < first)
+    began = past.agg(F.min(day)).first()[0]
+    length = (start.date() - began).days if began else 0
+    weekdays = Counter((began + timedelta(i)).isoweekday() % 7 + 1 for i in range(length))
+    total = past.agg(F.sum("pickups")).first()[0] or 0
+    hours = past.groupBy("cid", F.hour("window_start").alias("hour")).agg((F.sum("pickups") / length).alias("mean")) \
+        if length else past.select("cid", F.lit(0).alias("hour"), F.lit(0.0).alias("mean"))
+    by_day = {r[0]: r[1] for r in past.groupBy(F.dayofweek("window_start")).agg(F.sum("pickups")).collect()}
+    busy = [F.lit(by_day.get(d, 0) / weekdays[d] / (total / length) if weekdays[d] and total else 1.0)
+            for d in range(1, 8)]
+    grid = zones.select("cid", F.explode(F.sequence(
+        first, first + F.expr(f"INTERVAL {24 * days - 1} HOURS"), F.expr("INTERVAL 1 HOUR"))).alias("window_start"))
+    return (grid.withColumn("hour", F.hour("window_start"))
+            .join(demand, ["window_start", "cid"], "left").join(hours, ["cid", "hour"], "left")
+            .select("window_start", "cid", F.coalesce("pickups", F.lit(0)).cast("long").alias("pickups"),
+                    (F.coalesce("mean", F.lit(0.0)) * F.array(*busy)[F.dayofweek("window_start") - 1]).alias("forecast")))
+
+
 def nearest_to_point(centres: Sequence[tuple[int, float, float]], lat: float, lon: float):
     """The centre nearest to one probe point, ties to the smaller id (plain arithmetic)."""
     best = min(centres, key=lambda c: ((lat - c[1]) * (lat - c[1]) + (lon - c[2]) * (lon - c[2]), c[0]))

@@ -15,12 +15,33 @@ from pyspark.sql import functions as F
 
 _TWO_63 = float(2 ** 63)
 
+# Hashes of repeated rows that may be held by every task (8 MB).
+FEW = 1_000_000
 
-def with_draws(df: DataFrame, **seeds: int) -> DataFrame:
-    """Add a uniform number for each ``name=seed``; numbering identical rows costs one shuffle."""
+
+def _numbered(df: DataFrame) -> DataFrame:
+    """``df`` with ``_copy``, each row's number among identical rows.
+
+    Rows that occur once, nearly all, stay where they are. The others are found by 8-byte hashes,
+    and only they move to be counted. If their hashes are too many to send, all rows move.
+    """
     same = Window.partitionBy(*df.columns).orderBy(F.lit(0))
-    numbered = df.withColumn("_copy", F.row_number().over(same))
-    return numbered.withColumns({
+    each = F.xxhash64(*df.columns)
+    again = df.groupBy(each.alias("_hash")).count().filter("count > 1").select("_hash").limit(FEW + 1).toArrow()
+    if not again.num_rows:
+        return df.withColumn("_copy", F.lit(1))
+    if again.num_rows > FEW:
+        return df.withColumn("_copy", F.row_number().over(same))
+    repeated = F.broadcast(df.sparkSession.createDataFrame(again))
+    hashed = df.withColumn("_hash", each)
+    once = hashed.join(repeated, "_hash", "left_anti").select(*df.columns, F.lit(1).alias("_copy"))
+    several = hashed.join(repeated, "_hash", "left_semi").select(*df.columns)
+    return once.unionByName(several.withColumn("_copy", F.row_number().over(same)))
+
+
+def with_draws(df: DataFrame, **seeds: int) -> DataFrame:
+    """Add a uniform number for each ``name=seed``; equal rows draw separately."""
+    return _numbered(df).withColumns({
         name: (F.xxhash64(F.lit(int(seed)), "_copy", *df.columns).cast("double") + F.lit(_TWO_63))
         / F.lit(2.0 * _TWO_63) for name, seed in seeds.items()}).drop("_copy")
 

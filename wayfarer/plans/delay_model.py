@@ -8,6 +8,9 @@ once per session and set of flights.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,3 +197,50 @@ def delay_forest_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     each = evaluation.area_under_roc(scored, score="probability", by=("carrier",))
     return each.select("carrier", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), F.col("n_pos").alias("n_late"),
                        "auc")
+
+
+BACKTEST_FROM = date(2026, 3, 1)
+
+
+def dated(flights: DataFrame) -> DataFrame:
+    """Flights with ``day``, the date in the third part of their record id; null if there is none."""
+    part = F.get(F.split("_id", "_"), 2)
+    day = F.when(part.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), part.try_cast("date"))
+    return flights.withColumn("day", day)
+
+
+def threshold_curve(scored: DataFrame, thresholds: Sequence[int] = range(0, 100, 10)) -> DataFrame:
+    """Alerts and hits of ``probability`` against ``label`` at each threshold in percent, from one pass."""
+    late = F.col("label") == 1.0
+    flags = {t: F.col("probability") >= t / 100 for t in thresholds}
+    counts = scored.agg(
+        F.count("*").alias("n_test"), F.count_if(late).alias("n_late"),
+        F.array(*[F.struct(F.lit(t).alias("threshold_pct"), F.count_if(f).alias("flagged"),
+                           F.count_if(f & late).alias("caught")) for t, f in flags.items()]).alias("at"))
+    return counts.select("n_test", "n_late", F.inline("at")).select(
+        "threshold_pct", "n_test", "n_late", "flagged", "caught",
+        F.try_divide("caught", "flagged").alias("precision"), F.try_divide("caught", "n_late").alias("recall"))
+
+
+def backtest(spark: SparkSession, flights: DataFrame, split_at: date = BACKTEST_FROM) -> DataFrame:
+    """Tune the delay model on flights before a day and see how alerts would do on all later ones.
+
+    Unlike a random split this keeps the future out of the training, and the scored flights are
+    not rebalanced, so precision is what an alert would have in use.
+    """
+    known = F.col("day").isNotNull() & F.col("depdelay").isNotNull()
+    before = dated(rebalanced(flights)).filter(known & (F.col("day") < F.lit(split_at)))
+    after = dated(flights).filter(known & (F.col("day") >= F.lit(split_at)))
+
+    def fit():
+        train = features.model_rows(flight_ops.with_route_key(before)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return classify.cross_validate(train, features.largest_category_count(train))
+        finally:
+            train.unpersist()
+    model = fitted(flights, ("delay-backtest", split_at), fit).best_model
+    return threshold_curve(classify.score(model, features.model_rows(flight_ops.with_route_key(after))))
+
+
+def delay_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest(spark, read_flights(spark, folder)).orderBy("threshold_pct")

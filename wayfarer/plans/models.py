@@ -19,9 +19,14 @@ _FITTED: dict[tuple, Any] = {}
 
 
 def content(rows: DataFrame) -> tuple:
-    """A number of rows and two checksums that do not depend on their order."""
+    """A number of rows and three checksums that do not depend on their order.
+
+    Equal rows cancel out in the first checksum, so the others add up remainders, which
+    are too small for any number of rows to overflow.
+    """
     each = F.xxhash64(*rows.columns)
-    return tuple(rows.agg(F.count("*"), F.bit_xor(each), F.sum(F.shiftright(each, 24))).first())
+    sums = [F.sum(F.pmod(each, F.lit(prime))) for prime in (65521, 65519)]
+    return tuple(rows.agg(F.count("*"), F.bit_xor(each), *sums).first())
 
 
 def fitted(rows: DataFrame, key: tuple, fit: Callable[[], Any]) -> Any:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +63,20 @@ def evening_rush_zones(spark: SparkSession, folder: str) -> DataFrame:
     return geo.rush_zones(assigned, RUSH_ZONES, EVENING_HOURS)
 
 
+FORECAST_FROM = datetime(2026, 4, 24)
+
+
+def pickup_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected pickups of each saved zone and hour of a week, from the weeks before, beside what happened."""
+    assigned = geo.assign_nearest(read_pickups(spark, folder), _saved_zones(spark, folder), keep_centre=False)
+    return geo.demand_forecast(geo.hourly_demand(assigned), read_centres(spark, folder), FORECAST_FROM)
+
+
 # Fitted pickup zones -------------------------------------------------------------------
 
-def pickup_model(spark: SparkSession, pickups: DataFrame):
-    return fitted(pickups.select("lat", "lon"), ("pickup-zones", PICKUP_ZONES, PICKUP_SEED),
-                  lambda: km.fit_kmeans(pickups, k=PICKUP_ZONES, seed=PICKUP_SEED))
+def pickup_model(spark: SparkSession, pickups: DataFrame, zones: int = PICKUP_ZONES):
+    return fitted(pickups.select("lat", "lon"), ("pickup-zones", zones, PICKUP_SEED),
+                  lambda: km.fit_kmeans(pickups, k=zones, seed=PICKUP_SEED))
 
 
 def cluster_pickups(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,3 +238,20 @@ def pickup_zone_agreement(spark: SparkSession, folder: str) -> DataFrame:
             .select("saved_cid", "fitted_cid", "zone_pickups", "pickups",
                     (F.col("pickups") / F.col("zone_pickups")).alias("share"))
             .orderBy("saved_cid"))
+
+
+ZONE_COUNTS = (5, 10, 20, 40)
+
+
+def pickup_zone_count_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Centres, spread and separation of the pickup zones for several zone counts.
+
+    More zones always lower the spread; the separation shows where more of them stop helping.
+    """
+    pickups = read_pickups(spark, folder)
+    rows = []
+    for k in ZONE_COUNTS:
+        centres = km.centres_of(pickup_model(spark, pickups, k))
+        rows.append((k, [c[1:] for c in centres], *km.separation(pickups, centres)))
+    return spark.createDataFrame(
+        rows, "k int, centres array<struct<clat: double, clon: double>>, sse double, silhouette double")

@@ -54,3 +54,18 @@ def write_mode(path: str) -> str:
 def attempt_name() -> str:
     """A fresh, time-ordered folder name for one write attempt."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path``, sorted, in whatever file system holds it; none if it is missing."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return []
+    return sorted(f.getPath().getName() for f in files.listStatus(where) if f.isDirectory())
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing the table at ``path``."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)

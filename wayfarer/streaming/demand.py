@@ -16,19 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wayfarer.functions.columns import hour_start
 from wayfarer.streaming import decode, store
-from wayfarer.streaming.enrichment import _start
+from wayfarer.streaming.enrichment import start_batches
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def hour_of(ts: str = "dt"):
-    """The hour a wall-clock time falls in, without any time-zone conversion."""
-    t = F.col(ts)
-    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
-
-
 def newest(versions: DataFrame) -> DataFrame:
     """Each ``_id`` with the hour and zone of its version of greatest ``(timestamp, partition, offset)``."""
     version = F.struct(*store.VERSION, "window_start", "cid")
@@ -40,7 +35,7 @@ def start_demand(spark: SparkSession, messages: DataFrame, centres: Sequence[tup
     """Maintain each key's newest hour and zone in the keyed pickup stream below ``out``."""
     parsed = decode.parse(messages)
     scored = decode.row_keys(decode.score(decode.accepted(parsed), centres))
-    versions = scored.select("_id", *store.VERSION, hour_of("dt").alias("window_start"), "cid")
+    versions = scored.select("_id", *store.VERSION, hour_start("dt").alias("window_start"), "cid")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch, out, batch_id, "versions")
@@ -48,7 +43,7 @@ def start_demand(spark: SparkSession, messages: DataFrame, centres: Sequence[tup
     before = spark.conf.get(_STATE_STORE)
     spark.conf.set(_STATE_STORE, _ROCKSDB)  # a query keeps the settings it starts with
     try:
-        return _start(newest(versions), each_batch, store.checkpoint_of(out), available_now, "update")
+        return start_batches(newest(versions), each_batch, store.checkpoint_of(out), available_now, "update")
     finally:
         spark.conf.set(_STATE_STORE, before)
 
@@ -61,5 +56,5 @@ def demand(spark: SparkSession, out: str) -> DataFrame:
 
 def demand_of_table(latest: DataFrame) -> DataFrame:
     """The same count computed from a keyed table's latest versions (the batch form)."""
-    return (latest.filter(F.col("dt").isNotNull()).groupBy(hour_of("dt").alias("window_start"), "cid")
+    return (latest.filter(F.col("dt").isNotNull()).groupBy(hour_start("dt").alias("window_start"), "cid")
             .agg(F.countDistinct("_id").alias("pickups")))
