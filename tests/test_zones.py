@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +167,31 @@ def test_impossible_clock_times_are_null(spark):
     times = ["2026-05-01 08:15:59", "2026-05-01 08:15:60", "2026-05-01 08:15:32\n", "2026-02-30 08:15:32"]
     rows = spark.createDataFrame([(t,) for t in times], "t string").select(wall_clock("t")).collect()
     assert [r[0] is None for r in rows] == [False, True, True, True]
+
+
+@pytest.mark.parametrize("spread", ["even", "dense", "one latitude", "equal places"])
+def test_centre_index_equals_brute_force(spread):
+    from wayfarer.functions.nearest import CentreIndex
+
+    draw = np.random.default_rng(3)
+    centres = np.round(draw.uniform(0, 1, (5000, 2)), 2)  # rounded, so that many are equally near
+    if spread == "dense":
+        centres[:4000] = np.round(draw.normal(0.5, 0.001, (4000, 2)), 5)
+    elif spread == "one latitude":
+        centres[:, 0] = 0.5
+    elif spread == "equal places":
+        centres[:] = 0.25
+    points = np.concatenate([np.round(draw.uniform(-0.5, 1.5, (500, 2)), 2), centres[:100], [[90.0, -180.0]]])
+    far = (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
+    found, least = CentreIndex(*centres.T).find(*points.T)
+    assert (found == far.argmin(axis=1)).all() and (least == far.min(axis=1)).all()
+
+
+def test_nearest_of_very_many_centres(spark):
+    draw = np.random.default_rng(5)
+    centres = [(i, *map(float, c)) for i, c in enumerate(np.round(draw.normal(0, 1, (100_000, 2)), 3))]
+    points = np.round(draw.normal(0, 1, (300, 2)), 3)
+    rows = spark.createDataFrame([*map(tuple, points.tolist()), (None, 0.0)], "lat double, lon double")
+    got = {(r["lat"], r["lon"]): r["cid"] for r in geo.assign_nearest(rows, centres).collect()}
+    where = np.array([c[1:] for c in centres])
+    assert got == {tuple(p): int(((p[0] - where[:, 0]) ** 2 + (p[1] - where[:, 1]) ** 2).argmin()) for p in points}

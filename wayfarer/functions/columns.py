@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.functions.nearest import CentreIndex
+
 # Decimal notation accepted for a coordinate field: optional sign, digits with an
 # optional fraction (or a bare fraction), and an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -40,16 +42,19 @@ def inside_box(lat: str | Column, lon: str | Column,
             & (lo > F.lit(float(lon_range[0]))) & (lo < F.lit(float(lon_range[1]))))
 
 
-# Distances computed at once, which bounds a task's memory for any number of centres.
+# Distances computed at once, which bounds a task's memory.
 DISTANCES = 2_000_000
+# From so many centres on they are searched by an index instead of being compared one by one.
+MANY = 500
 
 
 def with_nearest(df: DataFrame, centres: Sequence[tuple[int, float, float]], lat: str = "lat",
                  lon: str = "lon", names: tuple[str, str, str, str] = ("cid", "clat", "clon", "_d2")) -> DataFrame:
     """Add the nearest centre's id, coordinates and squared distance (null without a position).
 
-    Distances are Euclidean in degrees, computed in Arrow blocks of rows by all centres. Ties
-    go to the smaller ``cid``: centres are ordered by id and the first least distance wins.
+    Distances are Euclidean in degrees, computed in Arrow blocks of rows by all centres, or from
+    :data:`MANY` centres on by those that :class:`CentreIndex` finds near. Ties go to the smaller
+    ``cid``: centres are ordered by id and the first least distance wins.
     """
     ordered = sorted(centres)
     kinds = ("int", "double", "double", "double")
@@ -58,17 +63,22 @@ def with_nearest(df: DataFrame, centres: Sequence[tuple[int, float, float]], lat
     ids = np.array([c for c, _, _ in ordered], np.int32)
     clat, clon = (np.array([c[i] for c in ordered], np.float64) for i in (1, 2))
     step = max(1, DISTANCES // len(ids))
+    made: list[CentreIndex] = []  # one in each worker
 
     @F.arrow_udf("cid int, clat double, clon double, d2 double")
     def nearest(la: pa.Array, lo: pa.Array) -> pa.Array:
         x, y = (c.to_numpy(zero_copy_only=False).astype(np.float64) for c in (la, lo))
         best, least = np.zeros(len(x), np.int64), np.zeros(len(x))
-        for at in range(0, len(x), step):
-            dx, dy = x[at:at + step, None] - clat, y[at:at + step, None] - clon
-            d2 = dx * dx + dy * dy
-            best[at:at + step] = d2.argmin(axis=1)
-            least[at:at + step] = d2[np.arange(len(d2)), best[at:at + step]]
         nowhere = np.isnan(x) | np.isnan(y)
+        if len(ids) >= MANY:
+            index = made[0] if made else made.append(CentreIndex(clat, clon)) or made[0]
+            best[~nowhere], least[~nowhere] = index.find(x[~nowhere], y[~nowhere])
+        else:
+            for at in range(0, len(x), step):
+                dx, dy = x[at:at + step, None] - clat, y[at:at + step, None] - clon
+                d2 = dx * dx + dy * dy
+                best[at:at + step] = d2.argmin(axis=1)
+                least[at:at + step] = d2[np.arange(len(d2)), best[at:at + step]]
         return pa.StructArray.from_arrays(
             [pa.array(v, mask=nowhere) for v in (ids[best], clat[best], clon[best], least)],
             names=["cid", "clat", "clon", "d2"])
