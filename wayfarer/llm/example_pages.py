@@ -163,6 +163,71 @@ body
 ..h2 1
 ..p 35
 ..p 50
+
+body
+.nav
+..ul
+...li a 1
+...li a 1
+.article +
+..h1 + 3
+..p + 40
+..ul +
+...li + 2
+...li + 2
+...li + 5
+..p + 30
+..p + a 6
+..p + 25
+.footer 3
+
+body
+.nav
+..ul
+...li a 1
+...li a 2
+.div +
+..h1 + 2
+..p + 25
+..ol +
+...li + 5
+...li + 4
+...li + 7
+..ul +
+...li + a 5
+...li + 3
+..p + 15
+.footer a 4
+
+body
+.nav
+..ul
+...li a 1
+...li a 1
+.article +
+..h1 + 2
+..p + 60
+..p + 30
+.ol.commentlist
+..li.comment
+...p 50
+..li.comment
+...p 80
+..li.comment
+...p 40
+.footer 3
+
+body
+.nav a 6
+.main +
+..h1 + 2
+..p + 50
+.ul.comments
+..li
+...p 45
+..li
+...p 70
+.footer 4
 """
 
 

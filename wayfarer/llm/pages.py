@@ -25,7 +25,7 @@ from wayfarer.llm.tables import map_texts
 HIDDEN = ("script", "style", "template", "noscript", "title", "textarea", "svg", "select", "iframe", "object")
 # Elements that flow within a line; all others are blocks.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+                   "span strike strong sub sup time tt u var".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks that end a paragraph left open, and those that end an earlier one of their kind.
 _ENDS_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 "
@@ -43,10 +43,12 @@ _WORDS = re.compile(r"[a-z]+")
 
 
 class Node:
-    __slots__ = ("parent", "tag", "marks", "words", "linked")
+    __slots__ = ("parent", "tag", "marks", "within", "words", "linked")
 
-    def __init__(self, parent: int, tag: str, marks: list[str], words: int = 0, linked: int = 0):
+    def __init__(self, parent: int, tag: str, marks: list[str], words: int = 0, linked: int = 0,
+                 around: Node | None = None):
         self.parent, self.tag, self.marks, self.words, self.linked = parent, tag, marks, words, linked
+        self.within = around.within | {m[:6] for m in around.marks} if around else frozenset()
 
 
 def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
@@ -86,7 +88,8 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if found[2]:
             close((tag,), frozenset() if tag not in INLINE else _SCOPE)
         elif tag in VOID:
-            pieces.append((opened[-1][1], " "))
+            if tag != "wbr":  # where a word may be broken, not a space
+                pieces.append((opened[-1][1], " "))
         elif tag in INLINE:
             opened.append((tag, opened[-1][1]))
             links += tag == "a"
@@ -96,18 +99,21 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             elif tag in _ENDS_SAME:
                 close(_ENDS_SAME[tag], _SCOPE)
             marks = [w for m in _MARKS.findall(found[4]) for w in _WORDS.findall("".join(m).lower())] if found[4] else []
-            nodes.append(Node(opened[-1][1], tag, marks))
+            nodes.append(Node(opened[-1][1], tag, marks, around=nodes[opened[-1][1]]))
             opened.append((tag, len(nodes) - 1))
     text(html[at:])
     return nodes, pieces
 
 
 def _features(node: Node) -> list[str]:
-    """What speaks for or against a node; six letters of a mark tell ``advert`` from ``comment``."""
-    found = [f"tag {node.tag}", *(f"mark {m[:6]}" for m in node.marks)]
+    """What speaks for or against a node; six letters of a mark tell ``advert`` from ``comment``.
+
+    The marks of the elements around it count too: a long comment looks like any paragraph.
+    """
+    found = [f"tag {node.tag}", *(f"mark {m[:6]}" for m in node.marks), *(f"within {m}" for m in sorted(node.within))]
     if node.words:
         found.append(f"words {min(node.words, 200).bit_length()}")
-        found.append(f"linked {round(2 * node.linked / node.words)}")
+        found.append(f"{node.tag} linked {round(2 * node.linked / node.words)}")
     return found
 
 
@@ -118,9 +124,11 @@ class PageModel:
         """Count from labelled pages, see :func:`example_pages`. ``doubt`` is added to every count."""
         seen, kinds, pairs = Counter(), Counter(), Counter()
         for page in pages:
+            nodes: list[Node] = []
             for parent, inside, tag, marks, words, linked in page:
                 kinds[inside] += 1
-                seen.update((inside, f) for f in _features(Node(parent, tag, marks, words, linked)))
+                nodes.append(Node(parent, tag, marks, words, linked, nodes[parent] if parent >= 0 else None))
+                seen.update((inside, f) for f in _features(nodes[-1]))
                 if parent >= 0:
                     pairs[page[parent][1], inside] += 1
         self.odds = {f: log((seen[True, f] + doubt) / (kinds[True] + 2 * doubt)) - log(
