@@ -13,6 +13,7 @@ eight hexadecimal digits.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -21,7 +22,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -141,6 +142,15 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", key: str = "doc_i
                      "fingerprint string", text, (key,))
 
 
+# Bytes of text in a key range of in_order_with_next, about.
+RANGE_BYTES = 32 << 20
+
+
+def _numbers(values: list[int | None]) -> Column:
+    """A constant array, planned as one value however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
+
+
 def in_order_with_next(docs: DataFrame, compare, columns: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` and ``columns`` from ``compare(text, next text)``, next by ascending ``key``, the last's being the first.
 
@@ -151,23 +161,23 @@ def in_order_with_next(docs: DataFrame, compare, columns: str, text: str = "text
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text"))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    size = rows.agg(F.sum(F.octet_length("_text").cast("long"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES), 1)
     cuts = sorted(set(rows.stat.approxQuantile("_key", [i / parts for i in range(1, parts)], 0.2 / parts) or []))
-    held = F.array(*[F.lit(int(c)) for c in cuts]) if cuts else F.array().cast("array<bigint>")
+    held = _numbers([int(c) for c in cuts])
     rows = rows.withColumn("_range", F.when(F.col("_key").isNull(), 0).otherwise(
         F.size(F.filter(held, lambda c: c < F.col("_key")))))
     first = {r[0]: r[1] for r in rows.groupBy("_range").agg(
         F.min(F.struct(F.col("_key").isNotNull().alias("known"), "_key"))["_key"]).collect()}
+    # Where the first row of each range goes again, as the successor of the range before it.
     ranges = sorted(first)
     before = {r: ranges[i - 1] for i, r in enumerate(ranges)}
-    # Where the first row of each range goes again, as the successor of the range before it.
-    lead = F.lit(None).cast("int")
-    for r in ranges:
-        lead = F.when((F.col("_range") == r) & F.col("_key").eqNullSafe(F.lit(first[r])), before[r]).otherwise(lead)
+    firsts, befores = (_numbers([found.get(r) for r in range(len(cuts) + 1)]) for found in (first, before))
+    lead = F.when(F.get(firsts, F.col("_range")).eqNullSafe(F.col("_key")), F.get(befores, F.col("_range")).cast("int"))
     own = rows.withColumn("_after", F.lit(False))
     again = rows.withColumn("_range", lead).filter(F.col("_range").isNotNull()).withColumn("_after", F.lit(True))
     order = ["_range", "_after", F.col("_key").asc_nulls_first(), "_text"]
-    dealt = own.unionByName(again).repartitionByRange(parts, "_range").sortWithinPartitions(*order)
+    dealt = own.unionByName(again).repartitionByRange(max(len(ranges), 1), "_range").sortWithinPartitions(*order)
     schema = StructType([docs.schema[key], *StructType.fromDDL(columns).fields])
     types = to_arrow_schema(schema)
 
