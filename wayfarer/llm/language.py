@@ -62,14 +62,14 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   most_rows: int = 3000, epochs: int = 3, seed: int = 11) -> LanguageModel | None:
-    """Fit on about ``most_rows`` rows with text and language, chosen by a hash of ``key``.
+    """Fit on about ``most_rows`` rows with text and language, as many of each, chosen by a hash of ``key``.
 
     Rows without a text, a letter or a language teach nothing; without any other row there
     is no model (``None``).
     """
     usable = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(key, text, lang)
     rows = [(letters(t), g) for t, g in sorted(
-        (r[1], r[2]) for r in bounded_sample(usable, key, most_rows).collect())]
+        (r[1], r[2]) for r in bounded_sample(usable, key, most_rows, lang).collect())]
     rows = [(p, g) for p, g in rows if has_letter(p)]
     if not rows:
         return None

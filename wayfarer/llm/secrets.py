@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.llm.tables import unused
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -129,8 +131,9 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         F.array().cast(kind))
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``docs`` with a column ``secrets``: every rule's matches as ``(start, order, kind, end)``.
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", key: str = "doc_id",
+                 into: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``into``, which replaces one of that name: every rule's matches as ``(start, order, kind, end)``.
 
     Matches are sorted by start, then by the rules' order; ``end`` is exclusive and both count
     code points. Spans of different rules may overlap. A null or empty text has none. Every row
@@ -139,16 +142,18 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
     rows = docs.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text"))
     indexed = [r for r in rules if trigram_query(r.pattern)]
     found = _candidates(rows, indexed) if indexed else None
+    own, held = unused("_key", docs), unused("_rules", docs)
     if found is not None:
-        docs = docs.join(found.withColumnRenamed("rules", "_rules"), F.col(key).eqNullSafe(F.col("_key")), "left")
+        found = found.withColumnsRenamed({"_key": own, "rules": held})
+        docs = docs.join(found, F.col(key).eqNullSafe(F.col(own)), "left")
     whole = F.coalesce(F.col(text), F.lit(""))
     parts = []
     for order, rule in enumerate(rules):
         spans = _spans(whole, rule, order)
         if rule in indexed:
-            spans = F.when(F.array_contains("_rules", rule.kind), spans)
+            spans = F.when(F.array_contains(held, rule.kind), spans)
         parts.append(F.coalesce(spans, F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")))
-    return docs.withColumn("secrets", F.array_sort(F.concat(*parts))).drop("_key", "_rules")
+    return docs.withColumn(into, F.array_sort(F.concat(*parts))).drop(own, held)
 
 
 def printed(spans: Column) -> Column:

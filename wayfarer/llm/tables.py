@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,11 +22,14 @@ def map_texts(rows: DataFrame, make: Callable[[], Callable[[list[str]], dict[str
     """``keep`` and new ``columns`` (DDL) computed from each whole ``text``; a null text is empty.
 
     ``make()`` runs once per task and returns a function from a list of texts to one
-    equally long list or array per new column. Other columns of ``rows`` are not read.
+    equally long list or array per new column. Other columns of ``rows`` are not read. With a
+    ``text`` like ``row.text``, a field of a column in ``keep``, the texts travel only once.
     """
-    picked = rows.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    holder, _, field = text.partition(".")
+    inside = keep.index(holder) if field and holder in keep else None
+    picked = rows.select(*keep, *([] if inside is not None else [F.coalesce(F.col(text), F.lit("")).alias("_text")]))
     added = StructType.fromDDL(columns)
-    schema = StructType(list(picked.schema.fields[:-1]) + list(added.fields))
+    schema = StructType(list(picked.schema.fields[:len(keep)]) + list(added.fields))
     types = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,24 +37,39 @@ def map_texts(rows: DataFrame, make: Callable[[], Callable[[list[str]], dict[str
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                made = work(part.column(part.num_columns - 1).to_pylist())
+                made = work(part.column(part.num_columns - 1).to_pylist() if inside is None else
+                            texts_inside(part.column(inside), field))
                 new = [v if isinstance(v := made[f.name], pa.Array) else pa.array(v, f.type) for f in types]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*keep, *added.names])
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], *new], [*keep, *added.names])
 
     return picked.mapInArrow(run, schema)
 
 
+def texts_inside(rows: pa.StructArray, field: str) -> list[str]:
+    """The texts in a field of whole rows; null ones are empty."""
+    return [t or "" for t in pc.struct_field(rows, [field]).to_pylist()]
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document belongs to the quarter that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows at most, chosen by a hash of ``key``: the same under any partitioning."""
-    share = most / max(rows.count(), 1)
-    if share >= 1:
+def bounded_sample(rows: DataFrame, key: str, most: int, by: str | None = None) -> DataFrame:
+    """About ``most`` rows at most, chosen by a hash of ``key``: the same under any partitioning.
+
+    With ``by``, a column of few values such as languages, each of them may have an equal part of
+    ``most``, so that rare ones are sampled too.
+    """
+    groups = rows.groupBy(by).count().collect() if by else [(None, rows.count())]
+    drawn = (F.xxhash64(F.lit(17), F.col(key)).cast("double") + 2.0 ** 63) / 2.0 ** 64
+    shares = {value: most / len(groups) / max(count, 1) for value, count in groups}
+    if all(share >= 1 for share in shares.values()):
         return rows
-    return rows.filter(F.pmod(F.xxhash64(F.lit(17), F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
+    if not by:
+        return rows.filter(drawn < shares[None])
+    least = F.create_map(*[F.lit(x) for item in shares.items() for x in item])
+    return rows.filter(drawn < least[F.col(by)])
 
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
@@ -64,10 +83,18 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def unused(name: str, rows: DataFrame) -> str:
+    """``name``, lengthened until ``rows`` has no such column."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def only(rows: DataFrame, ids: DataFrame, key: str = "doc_id", how: str = "left_semi") -> DataFrame:
     """``rows`` whose ``key`` is (or with ``left_anti`` is not) in ``ids``; nulls equal each other."""
-    wanted = ids.select(F.col(key).alias("_wanted"))
-    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), how)
+    name = unused("_wanted", rows)
+    return rows.join(ids.select(F.col(key).alias(name)), F.col(key).eqNullSafe(F.col(name)), how)
 
 
 def one_text_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
