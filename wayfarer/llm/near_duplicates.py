@@ -29,8 +29,8 @@ BASE, SCALE = 1.1, 20.0
 # 512 registers an estimate is off by about 0.018, so this is over three times that.
 MARGIN = 0.06
 
-# Members of a bucket compared with each other at once.
-SIDE = 256
+# Members of a bucket compared with each other at once, and shingles counted in them at once.
+SIDE, WIDTH = 512, 4096
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 31, REGISTERS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -137,14 +137,52 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, text:
         run, "a long, b long")
 
 
-def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Likely pairs of documents that share a bucket but no component yet.
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets have in common, from products of membership tables of bounded width."""
+    value, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    place, mine = (np.cumsum(shared) - 1)[place], shared[place]
+    member = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[mine]
+    place = place[mine]
+    order = np.argsort(place, kind="stable")
+    member, place = member[order], place[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(shared.sum()), WIDTH):
+        lo, hi = np.searchsorted(place, [at, at + WIDTH])
+        table = np.zeros((len(sets), WIDTH), np.float32)
+        table[member[lo:hi], place[lo:hi] - at] = 1
+        total += table @ table.T
+    return total
+
+
+def _joining(pairs: np.ndarray, group: np.ndarray) -> list[int]:
+    """The places of pairs that join two components not yet joined by an earlier pair."""
+    above = {g: g for g in group.tolist()}
+
+    def top(g: int) -> int:
+        while above[g] != g:
+            above[g] = g = above[above[g]]
+        return g
+
+    kept = []
+    for at, (one, other) in enumerate(group[pairs].tolist()):
+        if (one := top(one)) != (other := top(other)):
+            above[one] = other
+            kept.append(at)
+    return kept
+
+
+def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, texts: DataFrame, words: int,
+            percent: int) -> DataFrame:
+    """Links ``a, b`` between documents that share a bucket but no component yet, enough to join all that belong together.
 
     Buckets within one component are done. Those of any other have a largest component, whose
     members are not compared among themselves; they and the rest are dealt into squares of at
-    most ``SIDE`` by ``SIDE``, each compared at once by one task, and only likely pairs of
-    different components leave it.
+    most ``SIDE`` by ``SIDE``, each compared at once by one task: first the sketches, then the
+    whole shingle sets of likely pairs. A square returns fewer links than it has members, however
+    many of its pairs are alike. ``texts`` has the columns ``rep, text``.
     """
+    least = percent / 100 - MARGIN
     placed = buckets.join(labels, F.col("rep") == F.col("node"), "left").select(
         "bucket", "rep", F.coalesce("component", "rep").alias("component"))
     open_ = placed.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket").agg(
@@ -159,7 +197,7 @@ def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, least: f
         "bucket", "rep", "component", own.alias("own"),
         F.explode(F.sequence(F.lit(0), F.when(in_main, rest).otherwise(every) - 1)).alias("other"))
     squares = dealt.select("bucket", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"),
-                           "own", "rep", "component").join(sketches.select("rep", "n", "registers"), "rep")
+                           "own", "rep", "component").join(sketches.select("rep", "n", "registers").join(texts, "rep"), "rep")
     order = ["bucket", "row", "column"]
 
     def compare(part: pa.RecordBatch) -> np.ndarray:
@@ -175,8 +213,15 @@ def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, least: f
             if len(other):
                 likely = estimate(np.broadcast_to(sketch[i], (len(other), REGISTERS)), sketch[other],
                                   np.full(len(other), n[i]), n[other]) >= least
-                found += [(reps[i], reps[j]) for j in other[likely]]
-        return np.array(found, np.int64).reshape(-1, 2)
+                found += [(i, j) for j in other[likely]]
+        if not found:
+            return np.zeros((0, 2), np.int64)
+        pairs = np.array(found)
+        members, place = np.unique(pairs, return_inverse=True)
+        both = _overlaps([shingle_set(t, words) for t in part.column("text").take(pa.array(members)).to_pylist()])[
+            tuple(place.reshape(-1, 2).T)].astype(np.int64)
+        pairs = pairs[100 * both >= percent * (n[pairs].sum(axis=1) - both)]
+        return reps[pairs[_joining(pairs, group)]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -195,7 +240,7 @@ def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, least: f
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return squares.repartition(*order).sortWithinPartitions(*order).select(
-        *order, "own", "rep", "component", "n", "registers").mapInArrow(run, "a long, b long").distinct()
+        *order, "own", "rep", "component", "n", "registers", "text").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
@@ -226,8 +271,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     likely = staged(_likely(pairs, firsts, least), "likely-pairs")
     links = staged(_verified(likely, each, words, percent, text, key), "links")
     labels = components(links)
-    more = staged(_across(buckets, labels, firsts, least).join(likely, ["a", "b"], "left_anti"), "likely-pairs")
-    new_links = staged(_verified(more, each, words, percent, text, key), "links")
+    texts = each.select(F.col(key).cast("long").alias("rep"), F.col(text).alias("text"))
+    new_links = staged(_across(buckets, labels, firsts, texts, words, percent), "links")
     if not new_links.isEmpty():
         labels = components(links.unionByName(new_links))
 
