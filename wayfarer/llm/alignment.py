@@ -14,17 +14,21 @@ their counts can be held by every task.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
-from wayfarer.llm.byte_pairs import BytePairs, read_definition
-from wayfarer.llm.pieces import SPACE, PieceCodec
+from wayfarer.llm.byte_pairs import byte_letters
+from wayfarer.llm.pieces import SPACE
 from wayfarer.llm.tables import map_texts, staged
 
 # Bytes of a text that one place of the state vector covers.
@@ -50,32 +54,43 @@ def linked(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tuple[
     return np.sort(np.concatenate(found_a)), np.sort(np.concatenate(found_b))
 
 
+# How a byte-level BPE tokenizer cuts a text into words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 class Aligner:
     """Encodes a batch of texts with both tokenizers and aligns them."""
 
-    def __init__(self, definition: str, patterns: tuple[str, ...], model: bytes):
-        self.a = BytePairs(definition, patterns, special=False, most=250_000)
-        self.b = PieceCodec(model, most_words=200_000, most_parts=300_000)
-        self.sizes_a, self.sizes_b = (np.array([len(t) for t in texts]) for texts in (self.a.bytes, self.b.texts))
+    def __init__(self, definition: str, model: bytes):
+        spec, letters = json.loads(definition), byte_letters()
+        vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        ordered = [*letters, *("".join(m.split(" ") if isinstance(m, str) else m) for m in merges)]
+        self.ids_a = np.array([vocabulary[t] for t in ordered])  # by rank
+        self.bytes_a = [bytes(letters[c] for c in t) for t in ordered]
+        self.a = Encoding("ranks", pat_str=WORDS, special_tokens={}, mergeable_ranks={
+            t: rank for rank, t in enumerate(self.bytes_a)})
+        self.b = SentencePieceProcessor(model_proto=model)
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
+                        for i, p in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = (np.array([len(t) for t in texts]) for texts in (self.bytes_a, self.bytes_b))
         # Each id as text with what may follow it: the next of its group, or the group's end.
-        self.shown_a = np.array([f"{i}{end}" for end in ",|" for i in range(len(self.a.bytes))], object)
-        self.shown_b = np.array([f"{i}{end}" for end in ",;" for i in range(len(self.b.texts))], object)
+        self.shown_a = np.array([f"{i}{end}" for end in ",|" for i in self.ids_a], object)
+        self.shown_b = np.array([f"{i}{end}" for end in ",;" for i in range(len(pieces))], object)
 
-    def _ids(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        none = np.zeros(0, np.int64)
+    def _ids(self, text: str) -> tuple[list[int], list[int]]:
+        """Ranks of the text's tokens of A, and ids of its tokens of B."""
         if not text or SPACE in text:  # the vocabulary cannot tell that character from a space
-            return none, none
-        a = np.frombuffer(self.a.encode(" " + text), "<u4").astype(np.int64)
-        b = self.b.encode(text).astype(np.int64)
+            return [], []
+        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text, num_threads=1)
         whole = f" {text}".encode("utf-8", "surrogatepass")
-        same = all(b"".join([known[i] for i in ids.tolist()]) == whole
-                   for ids, known in ((a, self.a.bytes), (b, self.b.texts)))
-        return (a, b) if same else (none, none)
+        same = all(b"".join([known[i] for i in ids]) == whole for ids, known in ((a, self.bytes_a), (b, self.bytes_b)))
+        return (a, b) if same else ([], [])
 
     def align(self, texts: list[str]) -> dict[str, object]:
         ids = [self._ids(t) for t in texts]
         count_a, count_b = (np.array([len(pair[k]) for pair in ids]) for k in (0, 1))
-        a, b = (np.concatenate([pair[k] for pair in ids]) for k in (0, 1))
+        a, b = (np.fromiter(chain.from_iterable(pair[k] for pair in ids), np.int64) for k in (0, 1))
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         first_a, first_b = np.cumsum(count_a) - count_a, np.cumsum(count_b) - count_b
         bounds = np.append(0, ends_a)[np.append(first_a, len(a))]  # where each text begins and the last one ends
@@ -85,21 +100,21 @@ class Aligner:
         closes_a[at_a] = closes_b[at_b] = 1
         group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
         shown = np.empty(len(a) + len(b), object)
-        shown[np.arange(len(a)) + np.append(0, at_b + 1)[group_a]] = self.shown_a[a + closes_a * len(self.a.bytes)]
-        shown[np.arange(len(b)) + (at_a + 1)[group_b]] = self.shown_b[b + closes_b * len(self.b.texts)]
+        shown[np.arange(len(a)) + np.append(0, at_b + 1)[group_a]] = self.shown_a[a + closes_a * len(self.bytes_a)]
+        shown[np.arange(len(b)) + (at_a + 1)[group_b]] = self.shown_b[b + closes_b * len(self.bytes_b)]
         cuts = np.append(first_a + first_b, len(shown)).tolist()
         links = np.searchsorted(at_a, np.append(first_a, len(a)))
         return {
             "n_a": count_a, "n_b": count_b, "n_groups": np.diff(links),
             "groups": ["".join(shown[i:j].tolist())[:-1] for i, j in zip(cuts, cuts[1:])],
-            "links": pa.ListArray.from_arrays(pa.array(links, pa.int32()), pa.array(a[at_a] << 32 | b[at_b])),
+            "links": pa.ListArray.from_arrays(pa.array(links, pa.int32()), pa.array(self.ids_a[a[at_a]] << 32 | b[at_b])),
         }
 
 
 @lru_cache(maxsize=1)
-def _aligner(definition: str, patterns: tuple[str, ...], model: bytes) -> Aligner:
-    """One aligner a worker process, so that later tasks find the words of earlier ones."""
-    return Aligner(definition, patterns, model)
+def _aligner(definition: str, model: bytes) -> Aligner:
+    """One aligner a worker process."""
+    return Aligner(definition, model)
 
 
 def align_texts(docs: DataFrame, byte_pairs: str, pieces: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -114,8 +129,8 @@ def align_texts(docs: DataFrame, byte_pairs: str, pieces: str, text: str = "text
     no groups, no links and zeros. Names of special tokens are ordinary text. Repeated rows
     and rows with a null key are aligned like any other; other columns are not read.
     """
-    with open(pieces, "rb") as f:
-        shared = docs.sparkSession.sparkContext.broadcast((*read_definition(byte_pairs), f.read()))
+    with open(byte_pairs, encoding="utf-8") as a, open(pieces, "rb") as b:
+        shared = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
     return map_texts(docs, lambda: _aligner(*shared.value).align,
                      "n_a long, n_b long, n_groups long, groups string, links array<long>", text, (key,))
 
