@@ -56,6 +56,12 @@ def attempt_name() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that holds it, the cluster's own if it names none."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(where).toString()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders below ``path``, sorted, in whatever file system holds it; none if it is missing."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
