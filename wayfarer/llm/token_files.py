@@ -30,7 +30,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from wayfarer.llm.tables import staged
-from wayfarer.session import run_dir
+from wayfarer.session import qualified, run_dir
 
 MAGIC = int.from_bytes(b"s8bids01", "little")
 BLOCK = 1024
@@ -157,19 +157,17 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.most, self.known = most, {}
 
     def encode(self, text: str) -> np.ndarray:
         first, *words = self._BREAK.split(text) if self._UNEVEN.search(text) else text.split(" ")
         known = self.known  # ids of a space and the word after it
+        made = {}
         if new := list({w for w in words if w not in known}):
             made = dict(zip(new, self._ids([" " + w for w in new])))
             if len(known) < self.most:
                 known.update(made)
-            else:
-                known = {w: made[w] if w in made else known[w] for w in set(words)}
-        return np.frombuffer(b"".join([*self._ids([first]), *[known[w] for w in words]]), "<u4")
+        return np.frombuffer(b"".join([*self._ids([first]), *[known.get(w) or made[w] for w in words]]), "<u4")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
@@ -182,8 +180,10 @@ def _encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if urlsplit(folder).scheme else f"file://{folder}")
+def _store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a path, and the path in it."""
+    scheme, host, path, *_ = urlsplit(uri)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{path}")
 
 
 @dataclass
@@ -222,7 +222,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, text: str =
     """Encode each whole text, append ``end_id`` and write the ids by ascending ``key``.
 
     ``tokenizer`` is the definition file of a byte-level BPE tokenizer, read here and sent to
-    the tasks; names of special tokens within a text are ordinary text. A null text is
+    the tasks; names of special tokens within a text give their ids. A null text is
     empty and gives ``end_id`` alone; repeated rows are written as often as they come, equal
     keys side by side by text. Rows with a null key cannot be placed and raise an error in
     the task that meets them. Files lie below the cluster's shared folder. A repeated task
@@ -231,7 +231,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, text: str =
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    folder = run_dir(spark, "token-files")
+    folder = qualified(spark, run_dir(spark, "token-files"))
     store, path = _store(folder)
     store.create_dir(path)
     rows = docs.select(F.col(key).cast("long").alias("_key"), F.coalesce(text, F.lit("")).alias("_text"))
