@@ -43,7 +43,8 @@ EXPECTED = np.array([USER, USER, ASSISTANT, USER])  # the turn that the user or
 _FAR = 1 << 40
 
 
-def cheapest(role: np.ndarray, must_go: np.ndarray, cut_off: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[str]]:
+def cheapest(role: np.ndarray, must_go: np.ndarray, cut_off: np.ndarray,
+             sizes: np.ndarray) -> tuple[np.ndarray, list[str]]:
     """``(cost, audit)`` of every conversation, the audit being the letters of its edits in order.
 
     ``role`` numbers the columns of :data:`FOLLOWS`; conversations lie one after another, and

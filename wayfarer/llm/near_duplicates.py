@@ -174,7 +174,7 @@ def _joining(pairs: np.ndarray, group: np.ndarray) -> list[int]:
 
 def _across(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, texts: DataFrame, words: int,
             percent: int) -> DataFrame:
-    """Links ``a, b`` between documents that share a bucket but no component yet, enough to join all that belong together.
+    """Links ``a, b`` of documents that share a bucket but no component yet, enough to join all that belong together.
 
     Buckets within one component are done. Those of any other have a largest component, whose
     members are not compared among themselves; they and the rest are dealt into squares of at

@@ -33,7 +33,7 @@ class PieceCodec:
     bytes instead of being taken for a space, so every text decodes to itself.
     """
 
-    def __init__(self, model: bytes, most_words: int = 400_000, most_parts: int = 600_000):
+    def __init__(self, model: bytes, most_words: int = 200_000, most_parts: int = 300_000):
         from sentencepiece import SentencePieceProcessor
 
         reader = SentencePieceProcessor(model_proto=model)
@@ -77,7 +77,7 @@ class PieceCodec:
 
     def _follows(self, before: str, piece: str) -> bool:
         """Whether merging the two from single characters gives exactly them; remembered."""
-        if len(self.pairs) > 1_000_000:
+        if len(self.pairs) > 300_000:
             self.pairs.clear()
         held = self.merged(before + piece) == [before, piece]
         self.pairs[before, piece] = held
