@@ -63,15 +63,16 @@ def with_nearest(df: DataFrame, centres: Sequence[tuple[int, float, float]], lat
     ids = np.array([c for c, _, _ in ordered], np.int32)
     clat, clon = (np.array([c[i] for c in ordered], np.float64) for i in (1, 2))
     step = max(1, DISTANCES // len(ids))
-    made: list[CentreIndex] = []  # one in each worker
+    index: CentreIndex | None = None  # made by each worker
 
     @F.arrow_udf("cid int, clat double, clon double, d2 double")
     def nearest(la: pa.Array, lo: pa.Array) -> pa.Array:
+        nonlocal index
         x, y = (c.to_numpy(zero_copy_only=False).astype(np.float64) for c in (la, lo))
         best, least = np.zeros(len(x), np.int64), np.zeros(len(x))
         nowhere = np.isnan(x) | np.isnan(y)
         if len(ids) >= MANY:
-            index = made[0] if made else made.append(CentreIndex(clat, clon)) or made[0]
+            index = index or CentreIndex(clat, clon)
             best[~nowhere], least[~nowhere] = index.find(x[~nowhere], y[~nowhere])
         else:
             for at in range(0, len(x), step):
