@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +24,22 @@ def _numbered(df: DataFrame) -> DataFrame:
     """``df`` with ``_copy``, each row's number among identical rows.
 
     Rows that occur once, nearly all, stay where they are. The others are found by 8-byte hashes,
-    and only they move to be counted. If their hashes are too many to send, all rows move.
+    and only they move to be counted. If their hashes are too many to send, all rows move. The
+    hashes are counted where they lie: a limit would first bring those of all tasks into one.
     """
     same = Window.partitionBy(*df.columns).orderBy(F.lit(0))
     each = F.xxhash64(*df.columns)
-    again = df.groupBy(each.alias("_hash")).count().filter("count > 1").select("_hash").limit(FEW + 1).toArrow()
-    if not again.num_rows:
-        return df.withColumn("_copy", F.lit(1))
-    if again.num_rows > FEW:
-        return df.withColumn("_copy", F.row_number().over(same))
-    repeated = F.broadcast(df.sparkSession.createDataFrame(again))
+    again = df.groupBy(each.alias("_hash")).count().filter("count > 1").select("_hash")
+    again = again.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        count = again.count()
+        if not count:
+            return df.withColumn("_copy", F.lit(1))
+        if count > FEW:
+            return df.withColumn("_copy", F.row_number().over(same))
+        repeated = F.broadcast(df.sparkSession.createDataFrame(again.toArrow()))
+    finally:
+        again.unpersist()
     hashed = df.withColumn("_hash", each)
     once = hashed.join(repeated, "_hash", "left_anti").select(*df.columns, F.lit(1).alias("_copy"))
     several = hashed.join(repeated, "_hash", "left_semi").select(*df.columns)
