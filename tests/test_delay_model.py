@@ -111,3 +111,12 @@ def test_area_by_carrier(spark, sf01):
     pairs = [(r["n_late"] * (r["n_test"] - r["n_late"]), r["auc"]) for r in each if r["auc"] is not None]
     assert sum(w * a for w, a in pairs) / sum(w for w, _ in pairs) >= 0.6
     assert jobs.best_forest_params(spark, sf01).first()["avg_auc"] >= 0.62
+
+
+def test_forest_rows_lie_in_few_parts_whatever_their_files(spark, sf01, monkeypatch):
+    monkeypatch.setattr(classify, "FEW_ROWS", 10)
+    rows = features.model_rows(jobs.flight_ops.with_route_key(jobs.read_flights(spark, sf01)))
+    ready = classify.Pipeline(stages=[features.category_indexer(), classify.labeller()]).fit(rows)
+    one, other = (classify.in_few_parts(ready.transform(r), 2 * spark.sparkContext.defaultParallelism).select(
+        *features.FLIGHT_FEATURES, "label") for r in (rows, rows.repartition(30)))
+    assert one.rdd.getNumPartitions() == 1 and one.collect() == other.collect()
