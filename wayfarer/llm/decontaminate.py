@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayfarer.llm.tables import bounded_sample, staged, texts_inside
+from wayfarer.llm.tables import texts_inside
 
 # Words are counted by hash, so every array below has a fixed size.
 TERMS = 1 << 15
 # The directions are learned from passages of so many words.
 STEP = 4
+# Words whose passages are multiplied at once, a multiple of STEP.
+WORDS = 1 << 17
 # Words before a stretch and after it that are read with it, for copies with words put in.
 BEFORE, AFTER = 4, 8
 # Words of an item's end that count as its answer, and the share of words that needs none.
@@ -104,41 +106,51 @@ def term_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log((held[-1] + 1) / (held[:-1] + 1)).astype(np.float32) + np.float32(0.1)
 
 
-def _block_sums(coordinates: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """The sum of each ``STEP`` words' coordinates."""
-    sums = coordinates[numbers[::STEP]]
-    for i in range(1, STEP):
-        more = coordinates[numbers[i::STEP]]
-        sums[:len(more)] += more
-    return sums
+def _passages(texts: Iterator[str]) -> Iterator[np.ndarray]:
+    """Term numbers of many texts at a time, each filled up with ``TERMS`` to whole passages."""
+    held, size = [], 0
+    for t in texts:
+        numbers = term_numbers(words_of(t))
+        numbers = np.append(numbers, np.full(-len(numbers) % STEP, TERMS))
+        for at in range(0, len(numbers), WORDS):
+            held.append(numbers[at:at + WORDS])
+            size += len(held[-1])
+            if size >= WORDS:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
-def fit_space(docs: DataFrame, rank: int = 96, most_rows: int = 6000, text: str = "text", key: str = "doc_id",
-              seed: int = 5) -> np.ndarray:
+def fit_space(docs: DataFrame, rank: int = 96, text: str = "text", seed: int = 5) -> np.ndarray:
     """Each term's coordinates in a latent space of ``rank`` directions.
 
-    Term weights come from all documents; the directions from the passages of about
-    ``most_rows`` documents, chosen by a hash of ``key``. Random directions are multiplied by
-    the passage-term matrix and its transpose and made orthogonal, then multiplied once
-    more, which also gives how much passages vary along them. Coordinates are centred and
-    scaled to equal variance; otherwise the most common words alone would decide a cosine.
+    Term weights and directions come from all passages of all documents. Random directions
+    are multiplied by the passage-term matrix and its transpose and made orthogonal, then
+    multiplied once more, which also gives how much passages vary along them. Coordinates are
+    centred and scaled to equal variance; otherwise the most common words alone would decide
+    a cosine.
     """
     weights = term_weights(docs, text)
-    rows = staged(bounded_sample(docs.select(key, text), key, most_rows).select(
-        F.coalesce(text, F.lit("")).alias("text")).repartition(16), "passages")
+    # Each task sends one product, so their number must not grow with the documents.
+    tasks = max(32, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    rows = docs.select(F.coalesce(text, F.lit("")).alias("text")).coalesce(tasks)
     basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(TERMS, rank)))[0].astype(np.float32)
     for last in (False, True):
-        shared = docs.sparkSession.sparkContext.broadcast(weights[:, None] * basis)
+        shared = docs.sparkSession.sparkContext.broadcast(
+            np.pad((weights[:, None] * basis).T, ((0, 0), (0, 1))))
 
         def multiply(texts: Iterator[str]) -> np.ndarray:
-            out, mean = np.zeros((TERMS, rank), np.float32), np.zeros((2, rank), np.float32)
-            for t in texts:
-                numbers = term_numbers(words_of(t))
-                if len(numbers):
-                    sums = _block_sums(shared.value, numbers)
-                    np.add.at(out, numbers, np.repeat(sums, STEP, axis=0)[:len(numbers)])
-                    mean += [sums.sum(axis=0), np.full(rank, len(numbers))]
-            return np.concatenate([out, mean])
+            out, mean = np.zeros((rank, TERMS + 1)), np.zeros((2, rank))
+            for numbers in _passages(texts):
+                # One direction at a time, whose coordinates fit a core's cache.
+                words = np.ascontiguousarray(numbers.reshape(-1, STEP).T)
+                for i, coordinates in enumerate(shared.value):
+                    sums = coordinates[words].sum(axis=0)
+                    out[i] += np.bincount(words.reshape(-1), np.tile(sums, STEP), TERMS + 1)
+                    mean[0, i] += sums.sum()
+                mean[1] += np.count_nonzero(numbers < TERMS)
+            return np.concatenate([out[:, :TERMS].T, mean])
 
         product = _summed(rows, multiply, (TERMS + 2) * rank).reshape(TERMS + 2, rank)
         total, count = product[-2], max(product[-1, 0], 1)
