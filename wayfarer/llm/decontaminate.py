@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayfarer.llm.tables import texts_inside
+from wayfarer.llm.tables import texts_inside, use_small_batches
 
 # Words are counted by hash, so every array below has a fixed size.
 TERMS = 1 << 15
@@ -131,6 +131,7 @@ def fit_space(docs: DataFrame, rank: int = 96, text: str = "text", seed: int = 5
     centred and scaled to equal variance; otherwise the most common words alone would decide
     a cosine.
     """
+    use_small_batches(docs.sparkSession)
     weights = term_weights(docs, text)
     # Each task sends one product, so their number must not grow with the documents.
     tasks = max(32, 2 * docs.sparkSession.sparkContext.defaultParallelism)

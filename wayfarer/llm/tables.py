@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,16 @@ from wayfarer.session import run_dir
 
 # Texts handed to Python functions at once; keeps a task's memory to a few hundred texts.
 ROWS_AT_ONCE = 256
+# Rows that Spark hands to Python at once. Its own default of 10,000 is meant for numbers; so many
+# texts take an executor hundreds of megabytes outside its heap.
+ROWS_IN_BATCH = 4 * ROWS_AT_ONCE
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand :data:`ROWS_IN_BATCH` rows at once to Python, unless it has a number of its own."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(ROWS_IN_BATCH))
 
 
 def map_texts(rows: DataFrame, make: Callable[[], Callable[[list[str]], dict[str, object]]], columns: str,
@@ -25,6 +35,7 @@ def map_texts(rows: DataFrame, make: Callable[[], Callable[[list[str]], dict[str
     equally long list or array per new column. Other columns of ``rows`` are not read. With a
     ``text`` like ``row.text``, a field of a column in ``keep``, the texts travel only once.
     """
+    use_small_batches(rows.sparkSession)
     holder, _, field = text.partition(".")
     inside = keep.index(holder) if field and holder in keep else None
     picked = rows.select(*keep, *([] if inside is not None else [F.coalesce(F.col(text), F.lit("")).alias("_text")]))
