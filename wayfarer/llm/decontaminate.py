@@ -12,8 +12,7 @@ with whether the item's answer, its last words, is there.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -44,28 +43,69 @@ _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97
                for c in range(256))
 
 
-class _Terms(dict):
-    """Term number of each word, remembered for the first 200,000 words."""
+# Bytes of texts read together, which fit a core's cache.
+BYTES = 1 << 16
+# A word's term is the end of its CRC-32: of as many zeros, with a part added for each byte and its
+# place from the word's end. These are the parts for words of up to so many bytes.
+SHORT = 64
+_ZEROS = np.array([crc32(bytes(n)) % TERMS for n in range(SHORT + 1)], np.uint16)
+_PARTS = np.array([[(crc32(bytes([b]) + bytes(n)) ^ crc32(bytes(n + 1))) % TERMS for b in range(256)]
+                   for n in range(SHORT)], np.uint16)
+# Of eight bytes, the last n.
+_LAST = np.array([(1 << 64) - (1 << 64 - 8 * n) for n in range(9)], np.uint64)
 
-    def __missing__(self, word: bytes) -> int:
-        term = crc32(word) % TERMS
-        if len(self) < 200_000:
-            self[word] = term
-        return term
 
-
-@lru_cache(maxsize=1)
-def _terms() -> _Terms:
-    return _Terms()
+def _plain(text: str) -> bytes:
+    """``text`` in lower case, with spaces for all that stands between words."""
+    return text.encode("utf-8", "surrogatepass").translate(_PLAIN)
 
 
 def words_of(text: str) -> list[bytes]:
     """Lower-case words: runs of ASCII letters and digits and of characters beyond ASCII."""
-    return text.encode("utf-8", "surrogatepass").translate(_PLAIN).split()
+    return _plain(text).split()
+
+
+def _terms_in(plain: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and term number of every word of :func:`_plain` text, from eight bytes of all words at a time."""
+    held = np.frombuffer(b" " * SHORT + plain + b" ", np.uint8)
+    letters = held != 32
+    edges = np.flatnonzero(letters[1:] != letters[:-1]) + 1
+    begin, end = edges[::2], edges[1::2]
+    size = end - begin
+    eights = np.ndarray(len(held) - 7, np.dtype("<u8"), held, strides=(1,))
+    terms = _ZEROS[np.minimum(size, SHORT)]
+    for done in range(0, SHORT, 8):
+        left = np.flatnonzero(size > done) if done else slice(None)
+        if done and not len(left):
+            break
+        each = (eights[end[left] - done - 8] & _LAST[np.minimum(size[left] - done, 8)]).astype("<u8").view(np.uint8)
+        for place, part in enumerate(_PARTS[done:done + 8]):
+            terms[left] ^= part.take(each[7 - place::8])
+    for i in np.flatnonzero(size > SHORT):
+        terms[i] = crc32(held[begin[i]:end[i]]) % TERMS
+    return begin - SHORT, terms.astype(np.int64)
 
 
 def term_numbers(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_terms().__getitem__, words), np.int64, len(words))
+    return _terms_in(b" ".join(words))[1]
+
+
+def _terms_of(texts: Iterable[str]) -> Iterator[np.ndarray]:
+    """Term numbers of each text's words; short texts are read together."""
+    held, size = [], 0
+
+    def together() -> list[np.ndarray]:
+        at, numbers = _terms_in(b" ".join(held))
+        return np.split(numbers, np.searchsorted(at, np.cumsum([len(t) + 1 for t in held[:-1]], dtype=np.int64)))
+
+    for text in texts:
+        held.append(_plain(text))
+        size += len(held[-1])
+        if size >= BYTES or len(held) == BYTES // 64:
+            yield from together()
+            held, size = [], 0
+    if held:
+        yield from together()
 
 
 def _summed(rows: DataFrame, partial: Callable[[Iterator[str]], np.ndarray], size: int) -> np.ndarray:
@@ -97,8 +137,8 @@ def term_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Inverse document frequency of every term over all documents."""
     def count(texts: Iterator[str]) -> np.ndarray:
         held = np.zeros(TERMS + 1)
-        for t in texts:
-            held[np.unique(term_numbers(words_of(t)))] += 1
+        for numbers in _terms_of(texts):
+            held[np.unique(numbers)] += 1
             held[-1] += 1
         return held
 
@@ -109,8 +149,7 @@ def term_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
 def _passages(texts: Iterator[str]) -> Iterator[np.ndarray]:
     """Term numbers of many texts at a time, each filled up with ``TERMS`` to whole passages."""
     held, size = [], 0
-    for t in texts:
-        numbers = term_numbers(words_of(t))
+    for numbers in _terms_of(texts):
         numbers = np.append(numbers, np.full(-len(numbers) % STEP, TERMS))
         for at in range(0, len(numbers), WORDS):
             held.append(numbers[at:at + WORDS])
@@ -133,8 +172,8 @@ def fit_space(docs: DataFrame, rank: int = 96, text: str = "text", seed: int = 5
     """
     use_small_batches(docs.sparkSession)
     weights = term_weights(docs, text)
-    # Each task sends one product, so their number must not grow with the documents.
-    tasks = max(32, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    # Each task sends one product of 13 MB, so their number goes by the cores, not by the documents.
+    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
     rows = docs.select(F.coalesce(text, F.lit("")).alias("text")).coalesce(tasks)
     basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(TERMS, rank)))[0].astype(np.float32)
     for last in (False, True):
@@ -146,9 +185,11 @@ def fit_space(docs: DataFrame, rank: int = 96, text: str = "text", seed: int = 5
             for numbers in _passages(texts):
                 # One direction at a time, whose coordinates fit a core's cache.
                 words = np.ascontiguousarray(numbers.reshape(-1, STEP).T)
+                each, weight = np.empty(words.shape, np.float32), np.empty(words.shape)
                 for i, coordinates in enumerate(shared.value):
-                    sums = coordinates[words].sum(axis=0)
-                    out[i] += np.bincount(words.reshape(-1), np.tile(sums, STEP), TERMS + 1)
+                    sums = coordinates.take(words, out=each, mode="clip").sum(axis=0)
+                    weight[:] = sums
+                    out[i] += np.bincount(words.reshape(-1), weight.reshape(-1), TERMS + 1)
                     mean[0, i] += sums.sum()
                 mean[1] += np.count_nonzero(numbers < TERMS)
             return np.concatenate([out[:, :TERMS].T, mean])
@@ -164,15 +205,28 @@ def fit_space(docs: DataFrame, rank: int = 96, text: str = "text", seed: int = 5
     return ((weights[:, None] * basis - total / count) @ scale).astype(np.float32)
 
 
-def common_subsequence(one: list[bytes], other: list[bytes]) -> int:
-    """Length of the longest common subsequence, a row of its table held in one integer."""
+def _places_of(words: list[bytes]) -> dict[bytes, int]:
+    """The places of each word, as the bits of one integer."""
     places: dict[bytes, int] = {}
-    for i, word in enumerate(one):
+    for i, word in enumerate(words):
         places[word] = places.get(word, 0) | 1 << i
+    return places
+
+
+def common_subsequence(one: list[bytes], other: list[bytes], places: dict[bytes, int] | None = None,
+                       least: int = 0) -> int:
+    """Length of the longest common subsequence, a row of its table held in one integer.
+
+    ``places`` are those of the words of ``one``, if known. Where fewer than ``least`` words of
+    ``other`` are among them, their number is returned, which the length cannot exceed.
+    """
+    held = list(filter(None, map((places or _places_of(one)).get, other)))
+    if len(held) < least:
+        return len(held)
     full = (1 << len(one)) - 1
     row = full
-    for word in other:
-        hit = row & places.get(word, 0)
+    for bits in held:
+        hit = row & bits
         row = ((row + hit) | (row - hit)) & full
     return len(one) - row.bit_count()
 
@@ -183,6 +237,7 @@ class _Search:
     def __init__(self, space: np.ndarray, items: list[tuple[int, str]], cosine: float, share: float):
         self.space, self.cosine, self.share = space, cosine, share
         self.items = [(i, w) for i, w in ((i, words_of(t or "")) for i, t in items) if w]
+        self.word_places = [_places_of(w) for _, w in self.items]
         numbers = [term_numbers(w) for _, w in self.items]
         points = np.array([space[n].sum(axis=0) for n in numbers]).reshape(-1, space.shape[1])
         self.points = points / (np.linalg.norm(points, axis=1, keepdims=True) + 1e-9)
@@ -219,7 +274,7 @@ class _Search:
             padded[begin + BEFORE:begin + BEFORE + len(n)] = n
         for at in range(0, begins[-1], CHUNK):
             count = min(CHUNK, begins[-1] - at)
-            held = self.tells[padded[at * START:(at + count + longest) * START]]
+            held = self.tells.take(padded[at * START:(at + count + longest) * START], axis=0)
             sums = np.zeros((count + longest + 1, len(self.items)), np.int32)
             np.cumsum(held.reshape(-1, START, len(self.items)).sum(axis=1, dtype=np.uint8), axis=0, out=sums[1:])
             for reach in np.unique(self.reach):
@@ -237,21 +292,24 @@ class _Search:
         """``(text number, item id, first word, share, answer share)`` of each item found in a text."""
         if not self.items or not texts:
             return
-        words = [words_of(t) for t in texts]
-        numbers = [term_numbers(w) for w in words]
+        numbers = list(_terms_of(texts))
+        words: dict[int, list[bytes]] = {}
         best: dict[tuple[int, int], tuple] = {}
         for text, item, start in self.places(numbers):
+            if text not in words:
+                words[text] = words_of(texts[text])
             wanted, mine = self.items[item][1], words[text]
             size, least = len(wanted), self.needed(len(wanted))
             # What holds all stretches from these words has at least as much in common as any of them.
-            if common_subsequence(wanted, mine[max(0, start - BEFORE):start + START - 1 + size + AFTER]) < least:
+            whole = mine[max(0, start - BEFORE):start + START - 1 + size + AFTER]
+            if common_subsequence(wanted, whole, self.word_places[item], least) < least:
                 continue
             for at in range(start, min(start + START, len(mine))):
                 if not self.near(numbers[text][at:at + size], item):
                     continue
                 lo = max(0, at - BEFORE)
                 region = mine[lo:at + size + AFTER]
-                share = common_subsequence(wanted, region) / size
+                share = common_subsequence(wanted, region, self.word_places[item]) / size
                 if share < self.share:
                     continue
                 answer = wanted[-ANSWER:]
