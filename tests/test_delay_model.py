@@ -120,3 +120,23 @@ def test_forest_rows_lie_in_few_parts_whatever_their_files(spark, sf01, monkeypa
     one, other = (classify.in_few_parts(ready.transform(r), 2 * spark.sparkContext.defaultParallelism).select(
         *features.FLIGHT_FEATURES, "label") for r in (rows, rows.repartition(30)))
     assert one.rdd.getNumPartitions() == 1 and one.collect() == other.collect()
+
+
+def test_points_that_differ_in_depth_share_one_forest(spark, sf01, monkeypatch):
+    known = jobs.read_flights(spark, sf01).filter("depdelay IS NOT NULL").limit(3000)
+    rows = features.model_rows(jobs.flight_ops.with_route_key(known))
+    ready = classify.Pipeline(stages=[features.category_indexer(), classify.labeller(), features.feature_assembler()])
+    rows = ready.fit(rows).transform(rows).select("label", "features").repartition(2).persist()
+    rf = classify.forest(maxBins=400)
+    points = [{rf.maxDepth: depth, rf.numTrees: trees} for depth in (1, 3, 7) for trees in (2, 6)]
+    alone = [rf.fit(rows, point) for point in points]
+    fits, fit = [], type(rf).fit
+    monkeypatch.setattr(type(rf), "fit", lambda self, *args: fits.append(args) or fit(self, *args))
+    together = dict(rf.fitMultiple(rows, points))
+    assert len(fits) == 2
+    for i, one in enumerate(alone):
+        assert together[i].toDebugString == one.toDebugString.replace(one.uid, together[i].uid)
+        assert together[i].getMaxDepth() == one.getMaxDepth()
+        assert together[i].transform(rows).select("probability").collect() == one.transform(rows).select(
+            "probability").collect()
+    rows.unpersist()
